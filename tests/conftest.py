@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -66,28 +67,44 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
+    if isinstance(value, np.ndarray):
+        return tuple(_norm(v) for v in value.tolist())
+    if isinstance(value, np.generic):
+        value = value.item()
     if isinstance(value, float):
         if math.isnan(value):
             return None
+        if value.is_integer() and abs(value) < 2**53:
+            return int(value)
         return round(value, 6)
-    if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
-        return tuple(_norm(v) for v in value.tolist())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v)) for k, v in value.items()))
-    if hasattr(value, "item"):
-        return value.item()
     return value
 
 
+def _key(row: tuple) -> tuple:
+    out = []
+    for v in row:
+        if v is None:
+            out.append((3, 0.0, ""))
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+            out.append((0, float(v), ""))
+        elif isinstance(v, str):
+            out.append((1, 0.0, v))
+        else:
+            out.append((2, 0.0, str(v)))
+    return tuple(out)
+
+
 def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
+    return sorted(out, key=_key)
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None = None):
