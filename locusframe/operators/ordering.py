@@ -27,11 +27,11 @@ from pyspark.sql import types as T
 from locusframe.session import cut_lineage
 
 _PART = "_part"
-_LOCAL_RANK = "_local_rank"
+LOCAL_RANK = "_local_rank"
 _LOCAL_SUM = "_local_sum"
 
 
-def _local_numbering(weight: str | None):
+def local_numbering(weight: str | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
         total = 0
@@ -40,7 +40,7 @@ def _local_numbering(weight: str | None):
             ranks = np.arange(seen + 1, seen + n + 1, dtype=np.int64)
             seen += n
             cols = list(batch.columns) + [pa.array(ranks, pa.int64())]
-            names = list(batch.schema.names) + [_LOCAL_RANK]
+            names = list(batch.schema.names) + [LOCAL_RANK]
             if weight is not None:
                 w = batch.column(weight).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
                 sums = np.cumsum(w) + total
@@ -74,10 +74,10 @@ def number_rows(
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
     )
-    fields = list(ordered.schema.fields) + [T.StructField(_LOCAL_RANK, T.LongType(), False)]
+    fields = list(ordered.schema.fields) + [T.StructField(LOCAL_RANK, T.LongType(), False)]
     if weight is not None:
         fields.append(T.StructField(_LOCAL_SUM, T.LongType(), False))
-    local = cut_lineage(ordered.mapInArrow(_local_numbering(weight), T.StructType(fields)))
+    local = cut_lineage(ordered.mapInArrow(local_numbering(weight), T.StructType(fields)))
 
     sums = [F.count(F.lit(1)).alias("_n")]
     if weight is not None:
@@ -91,10 +91,10 @@ def number_rows(
     offsets_df = per_part.select(_PART, *offsets)
 
     out = local.join(F.broadcast(offsets_df), _PART)
-    out = out.withColumn(rank_col, F.col(_LOCAL_RANK) + F.col("_n_before") + F.lit(first - 1))
+    out = out.withColumn(rank_col, F.col(LOCAL_RANK) + F.col("_n_before") + F.lit(first - 1))
     if weight is not None:
         out = out.withColumn(running_col or f"cum_{weight}", F.col(_LOCAL_SUM) + F.col("_w_before"))
-    drop = [_PART, _LOCAL_RANK, "_n_before"] + ([_LOCAL_SUM, "_w_before"] if weight is not None else [])
+    drop = [_PART, LOCAL_RANK, "_n_before"] + ([_LOCAL_SUM, "_w_before"] if weight is not None else [])
     return out.drop(*drop)
 
 
