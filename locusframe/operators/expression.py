@@ -285,3 +285,65 @@ SELECT t.shard_id, t.line_no,
        r.fpkm_new AS fpkm, r.tpm_new AS tpm
 FROM t JOIN r ON r.shard_id = t.shard_id AND r.line_no = t.line_no
 """
+
+_STRIPPED_SQL = "regexp_replace(line, '^\\s+|\\s+$', '', 'g')"
+
+
+def _replace_sql(text: str, key: str, value: str) -> str:
+    pattern = f"(^|[\\s;]){key}\\s+\"([^\"]*)\""
+    return (
+        f"CASE WHEN {value} IS NOT NULL AND regexp_matches({text}, '{pattern}') "
+        f"THEN regexp_replace({text}, '{pattern}', '\\1{key} \"' || printf('%.6f', round_even({value}, 6)) || '\"') "
+        f"ELSE {text} END"
+    )
+
+
+GTF_MERGE_SQL = f"""
+WITH r AS ({EXPRESSION_RESCALE_SQL.replace("WHERE c.fpkm IS NOT NULL OR c.tpm IS NOT NULL", "")}),
+s AS (SELECT g.shard_id, g.line_no, {_STRIPPED_SQL} AS line, r.fpkm_new, r.tpm_new
+      FROM gtf_lines g JOIN r ON r.shard_id = g.shard_id AND r.line_no = g.line_no),
+f AS (SELECT shard_id, line_no, {_replace_sql("line", "FPKM", "fpkm_new")} AS line, tpm_new FROM s)
+SELECT shard_id, line_no, {_replace_sql("line", "TPM", "tpm_new")} AS line FROM f
+"""
+
+GTF_WRITE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY shard_id, line_no) AS BIGINT) AS ord, line FROM ({GTF_MERGE_SQL})
+"""
+
+GTF_SHARD_REPORT_SQL = f"""
+WITH g AS (
+  SELECT shard_id, line, {_STRIPPED_SQL} AS st,
+         {_FPKM_SQL} AS fpkm,
+         regexp_matches(line, '(^|[\\s;])FPKM\\s+"([^"]*)"') AS has_f,
+         regexp_matches(line, '(^|[\\s;])TPM\\s+"([^"]*)"') AS has_t
+  FROM gtf_lines),
+a AS (
+  SELECT shard_id, count(*) AS n_lines, count_if(starts_with(line, '#')) AS n_comments, count_if(st = '') AS n_blank,
+         count_if(split_part(st, chr(9), 3) = 'transcript') AS n_transcripts,
+         count_if(split_part(st, chr(9), 3) = 'exon') AS n_exons,
+         count_if(has_f AND NOT has_t) AS n_fpkm_only, coalesce(sum(fpkm), 0.0) AS fpkm_sum
+  FROM g GROUP BY shard_id)
+SELECT coalesce(s.shard_id, a.shard_id) AS shard_id, s.size,
+       CAST(coalesce(n_lines, 0) AS BIGINT) AS n_lines, CAST(coalesce(n_comments, 0) AS BIGINT) AS n_comments,
+       CAST(coalesce(n_blank, 0) AS BIGINT) AS n_blank, CAST(coalesce(n_transcripts, 0) AS BIGINT) AS n_transcripts,
+       CAST(coalesce(n_exons, 0) AS BIGINT) AS n_exons, CAST(coalesce(n_fpkm_only, 0) AS BIGINT) AS n_fpkm_only,
+       coalesce(fpkm_sum, 0.0) AS fpkm_sum
+FROM shard_sizes s FULL OUTER JOIN a ON a.shard_id = s.shard_id
+"""
+
+GTF_PARSE_SQL = f"""
+WITH s AS (SELECT shard_id, line_no, {_STRIPPED_SQL} AS st FROM gtf_lines),
+k AS (SELECT *, string_split(st, chr(9)) AS f, regexp_extract(st, '^(?:[^\\t]*\\t){{8}}(.*)$', 1) AS attrs
+      FROM s WHERE st <> '' AND NOT starts_with(st, '#'))
+SELECT shard_id, line_no, f[1] AS contig, f[2] AS source, f[3] AS feature,
+       TRY_CAST(f[4] AS BIGINT) AS start, TRY_CAST(f[5] AS BIGINT) AS "end",
+       CASE WHEN f[6] <> '.' AND regexp_full_match(f[6], '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN CAST(f[6] AS DOUBLE) END AS score,
+       f[7] AS strand, f[8] AS frame,
+       list_transform(list_zip(regexp_extract_all(attrs, '([^\\s;"]+)\\s+"([^"]*)"', 1),
+                               regexp_extract_all(attrs, '([^\\s;"]+)\\s+"([^"]*)"', 2)),
+                      lambda p: {{'key': p[1], 'value': p[2]}}) AS attributes,
+       {_FPKM_SQL.replace('line', 'attrs')} AS fpkm,
+       {_TPM_SQL.replace('line', 'attrs')} AS tpm
+FROM k WHERE len(f) >= 9
+"""

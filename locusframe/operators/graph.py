@@ -231,3 +231,18 @@ SELECT CAST(size AS BIGINT) AS size, CAST(count(*) AS BIGINT) AS n_components,
        CAST(size * count(*) AS BIGINT) AS n_loci
 FROM s GROUP BY size
 """
+
+
+def _balanced_on(weights: str) -> str:
+    from locusframe.operators.sharding import BALANCED_SHARDS_SQL
+
+    return BALANCED_SHARDS_SQL.replace("FROM component_weights", f"FROM {weights}")
+
+
+GRAPH_SHARD_ASSIGNMENT_SQL = f"""
+WITH RECURSIVE comp AS ({GRAPH_COMPONENTS_SQL}),
+weights AS (SELECT c.component_id, CAST(sum(n.n_primary) AS BIGINT) AS weight
+            FROM comp c JOIN locus_nodes n USING (locus_id) GROUP BY c.component_id),
+shards AS ({_balanced_on("weights")})
+SELECT c.locus_id, c.component_id, s.shard_id FROM comp c JOIN shards s USING (component_id)
+"""

@@ -301,3 +301,17 @@ SELECT n.locus_id,
                                         n.locus_end, n.locus_id) - 1 AS BIGINT) AS new_id
 FROM locus_nodes n LEFT JOIN contigs c ON c.contig = n.contig
 """
+
+
+def _summary_for_gap(gap: int) -> str:
+    return LOCUS_SUMMARY_SQL.replace("ref_start - before > 100", f"ref_start - before > {int(gap)}")
+
+
+# Reference SQL (DuckDB) of the gap sweep: the summary once per gap.
+LOCUS_GAP_SWEEP_SQL = "\nUNION ALL\n".join(
+    f"""SELECT {g} AS max_gap, CAST(count(*) AS BIGINT) AS n_loci,
+       CAST(coalesce(max(n_alignments), 0) AS BIGINT) AS max_alignments,
+       CAST(coalesce(max(locus_end - locus_start), 0) AS BIGINT) AS max_span
+FROM ({_summary_for_gap(g)})"""
+    for g in (0, 50, 100, 500, 1000)
+)

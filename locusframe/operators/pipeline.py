@@ -200,3 +200,32 @@ SELECT l.shard_id,
        t.qname, t.flag, t.contig, t.ref_start, t.cigar
 FROM tagged t JOIN labels l USING (locus_id) LEFT JOIN contigs c ON c.contig = t.contig
 """
+
+
+def _sharded_sam_sql() -> str:
+    from locusframe.sources.sam_text import SAM_RECORD_SQL
+
+    return PIPELINE_SQL + f""",
+hdr AS (
+  SELECT 1 AS n, '@HD' || chr(9) || 'VN:1.6' || chr(9) || 'SO:coordinate' AS line
+  UNION ALL
+  SELECT 1 + row_number() OVER (ORDER BY contig_order, contig),
+         '@SQ' || chr(9) || 'SN:' || contig || chr(9) || 'LN:' || CAST(length AS VARCHAR)
+  FROM contigs),
+recs AS (
+  SELECT shard_id,
+         row_number() OVER (PARTITION BY shard_id ORDER BY contig_order NULLS LAST, contig, ref_start, qname, flag,
+                            cigar, line) AS r,
+         line
+  FROM (SELECT t.contig, t.ref_start, t.qname, t.flag, t.cigar, l.shard_id, c.contig_order,
+               {SAM_RECORD_SQL.replace("qname,", "t.qname,").replace("(flag", "(t.flag").replace("contig,", "t.contig,")
+                 .replace("(contig", "(t.contig").replace("= contig", "= t.contig").replace("ref_start", "t.ref_start")
+                 .replace("(cigar", "(t.cigar")} AS line
+        FROM tagged t JOIN labels l USING (locus_id) LEFT JOIN contigs c ON c.contig = t.contig))
+SELECT CAST(s.i AS INTEGER) AS shard_id, CAST(h.n AS BIGINT) AS line_no, h.line FROM range(10) s(i), hdr h
+UNION ALL
+SELECT CAST(shard_id AS INTEGER), CAST(r + (SELECT count(*) FROM hdr) AS BIGINT), line FROM recs
+"""
+
+
+SHARDED_SAM_EXPORT_SQL = _sharded_sam_sql()
