@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from locusframe.session import cut_lineage
+from locusframe.session import cut_lineage, ship_package
 
 _PART = "_part"
 LOCAL_RANK = "_local_rank"
@@ -77,6 +77,7 @@ def number_rows(
     fields = list(ordered.schema.fields) + [T.StructField(LOCAL_RANK, T.LongType(), False)]
     if weight is not None:
         fields.append(T.StructField(_LOCAL_SUM, T.LongType(), False))
+    ship_package(ordered.sparkSession)
     local = cut_lineage(ordered.mapInArrow(local_numbering(weight), T.StructType(fields)))
 
     sums = [F.count(F.lit(1)).alias("_n")]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from locusframe.operators.ordering import LOCAL_RANK, local_numbering, number_rows, rank_components
+from locusframe.session import ship_package
 
 DEFAULT_SHARDS = 10
 DEFAULT_HEAD = 1024
@@ -181,6 +182,7 @@ def shard_layout(labelled: DataFrame, num_shards: int, contigs: DataFrame | None
         contigs,
     )
     schema = T.StructType(list(parted.schema.fields) + [T.StructField(LOCAL_RANK, T.LongType(), False)])
+    ship_package(parted.sparkSession)
     return parted.mapInArrow(local_numbering(None), schema).withColumnRenamed(LOCAL_RANK, "pos")
 
 # Reference SQL (DuckDB) for k = 10 and head = 1024: a recursive fold over the

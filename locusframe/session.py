@@ -9,8 +9,10 @@ is the shared disk.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,3 +76,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint folder for job outputs."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/locusframe-output/{name}-{uuid.uuid4().hex}"
+
+
+_SHIPPED_ATTR = "_locusframe_shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``locusframe`` importable in the session's Python workers.
+
+    Steps that run Python on executors (Arrow maps over partitions) call this
+    first.  The package is zipped once per Spark context and added with
+    ``addPyFile``, which copies it to every executor, present and future.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, _SHIPPED_ATTR, False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="locusframe-pyfiles-"), "locusframe.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    setattr(sc, _SHIPPED_ATTR, True)
