@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 from locusframe.functions.alignment import reference_blocks
 from locusframe.operators.loci import DEFAULT_TILE_SIZE, merge_positions
 from locusframe.operators.ordering import number_rows
-from locusframe.operators.sharding import with_contig_order
 
 SOURCE = "locusframe"
+# Line numbers of generated GTF are locus_id * LINE_STRIDE + exon_no.
+LINE_STRIDE = 1 << 24
 
 
 def locus_exons(labelled: DataFrame, tile_size: int = DEFAULT_TILE_SIZE) -> DataFrame:
@@ -126,6 +127,8 @@ def whole_sample(transcript_rows: DataFrame, sizes: DataFrame) -> DataFrame:
 
     ``fpkm' = fpkm * S / N`` and ``tpm' = tpm * mass_s / sum(mass)`` with
     ``mass_s = S * sum(fpkm in s)``; 0 when ``N`` or the total mass is 0.
+    The per-shard factors have one row per shard and the totals one row, so
+    both are broadcast; everything stays one lazy plan.
     """
     per_shard = transcript_rows.groupBy("shard_id").agg(F.sum("fpkm").alias("_fpkm_sum"))
     factors = (
@@ -133,18 +136,24 @@ def whole_sample(transcript_rows: DataFrame, sizes: DataFrame) -> DataFrame:
         .join(per_shard, "shard_id", "left")
         .select("shard_id", (F.col("size") * F.coalesce("_fpkm_sum", F.lit(0.0))).alias("_mass"))
     )
-    total_size = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)).cast("bigint")).scalar()
-    total_mass = factors.agg(F.coalesce(F.sum("_mass"), F.lit(0.0))).scalar()
-    return transcript_rows.join(F.broadcast(factors), "shard_id").select(
-        "locus_id",
-        "contig",
-        "locus_start",
-        "locus_end",
-        "n_exons",
-        "length",
-        "n_primary",
-        F.when(total_size > 0, F.col("fpkm") * F.col("size") / total_size).otherwise(F.lit(0.0)).alias("fpkm"),
-        F.when(total_mass > 0, F.col("tpm") * F.col("_mass") / total_mass).otherwise(F.lit(0.0)).alias("tpm"),
+    totals = factors.agg(F.coalesce(F.sum("_mass"), F.lit(0.0)).alias("_total_mass")).crossJoin(
+        sizes.agg(F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("_total_size"))
+    )
+    total_size, total_mass = F.col("_total_size"), F.col("_total_mass")
+    return (
+        transcript_rows.join(F.broadcast(factors), "shard_id")
+        .crossJoin(F.broadcast(totals))
+        .select(
+            "locus_id",
+            "contig",
+            "locus_start",
+            "locus_end",
+            "n_exons",
+            "length",
+            "n_primary",
+            F.when(total_size > 0, F.col("fpkm") * F.col("size") / total_size).otherwise(F.lit(0.0)).alias("fpkm"),
+            F.when(total_mass > 0, F.col("tpm") * F.col("_mass") / total_mass).otherwise(F.lit(0.0)).alias("tpm"),
+        )
     )
 
 
@@ -152,8 +161,12 @@ def _attribute(key: str, value: Column) -> Column:
     return F.concat(F.lit(f'{key} "'), value, F.lit('";'))
 
 
-def gtf_text(quantified: DataFrame, contigs: DataFrame | None) -> DataFrame:
-    """Quantified rows as GTF lines ``(shard_id, line_no, line)``, ``line_no`` dense from 1 per shard.
+def gtf_text(quantified: DataFrame) -> DataFrame:
+    """Quantified rows as GTF lines ``(shard_id, line_no, line)``.
+
+    ``line_no`` orders the lines of a shard (genome order, each transcript
+    line before its exon lines); it is ``locus_id * LINE_STRIDE + exon_no``,
+    increasing but not dense.
 
     Transcript lines carry ``FPKM`` and ``TPM`` at full precision (shortest
     round-trip text), exon lines only ``exon_number``, as assemblers write
@@ -183,16 +196,16 @@ def gtf_text(quantified: DataFrame, contigs: DataFrame | None) -> DataFrame:
         F.lit("."),
         attrs,
     )
-    rows = with_contig_order(quantified.filter(F.col("start").isNotNull()), contigs).select(
-        "shard_id", "contig_order", "contig", "locus_id", "exon_no", line.alias("line")
+    # Locus ids are dense in genome order, so (locus_id, exon_no) is the line
+    # order within a shard; no global numbering pass is needed.
+    too_many = F.raise_error(F.lit(f"a locus has {LINE_STRIDE} exons or more"))
+    line_no = F.when(F.col("exon_no") < LINE_STRIDE, F.col("locus_id") * LINE_STRIDE + F.col("exon_no")).otherwise(
+        too_many
     )
-    order = [F.col(c).asc_nulls_last() for c in ["shard_id", "contig_order", "contig", "locus_id", "exon_no"]]
-    numbered = number_rows(rows, order, rank_col="_rank")
-    first = numbered.groupBy("shard_id").agg(F.min("_rank").alias("_first"))
-    return numbered.join(F.broadcast(first), "shard_id").select(
+    return quantified.filter(F.col("start").isNotNull()).select(
         F.col("shard_id").cast("bigint").alias("shard_id"),
-        (F.col("_rank") - F.col("_first") + 1).alias("line_no"),
-        "line",
+        line_no.cast("bigint").alias("line_no"),
+        line.alias("line"),
     )
 
 
@@ -202,21 +215,33 @@ def output_name(input_name: str) -> str:
     return re.sub(r"\.(bam|sam)$", "", base) + ".gtf"
 
 
-def write_gtf(merged: DataFrame, folder: str, input_name: str) -> tuple[str, DataFrame]:
-    """Write merged lines in shard and line order to ``<folder>/<stem>.gtf``.
+def write_gtf(merged: DataFrame, folder: str, input_name: str) -> str:
+    """Write merged lines in shard and line order to ``<folder>/<stem>.gtf``; return the path.
 
-    Returns the path and the rows ``(ord, line)``, ``ord`` from 1.  The
-    output is a folder of part files whose name order is line order.  An
-    absolute folder stays absolute.
+    The output is a folder of part files whose name order is line order:
+    lines are range-partitioned on ``(shard_id, line_no)`` and sorted within
+    each partition, so no task holds more than its range.  An absolute
+    folder stays absolute.
     """
     path = f"{folder.rstrip('/')}/{output_name(input_name)}"
-    numbered = number_rows(
-        merged.select("shard_id", "line_no", "line"), [F.col("shard_id"), F.col("line_no")], rank_col="ord"
-    ).select("ord", "line")
     n = int(merged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    numbered.repartitionByRange(n, "ord").sortWithinPartitions("ord").select("line").write.mode("overwrite").text(path)
-    return path, numbered
+    order = [F.col("shard_id"), F.col("line_no")]
+    (
+        merged.select("shard_id", "line_no", "line")
+        .repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .select("line")
+        .write.mode("overwrite")
+        .text(path)
+    )
+    return path
+
 
+def numbered_gtf_lines(merged: DataFrame) -> DataFrame:
+    """``(ord, line)``: merged lines numbered from 1 in shard and line order, as written."""
+    return number_rows(
+        merged.select("shard_id", "line_no", "line"), [F.col("shard_id"), F.col("line_no")], rank_col="ord"
+    ).select("ord", "line")
 
 
 # Reference SQL (DuckDB) of the whole-sample values computed directly, with no shards.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from locusframe.operators import expression as E
-from locusframe.operators.quantify import write_gtf
+from locusframe.operators.quantify import numbered_gtf_lines, write_gtf
 from locusframe.plans.common import output_folder, table
 
 
@@ -62,5 +62,5 @@ def transcript_expression(spark: SparkSession, data_dir: str) -> DataFrame:
 def gtf_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge and write ``sample.gtf`` in shard and line order; return the numbered lines."""
     merged = E.merge_gtfs(*_lines(spark, data_dir))
-    _, rows = write_gtf(merged, output_folder(spark, "gtf_write"), "sample.bam")
-    return rows
+    write_gtf(merged, output_folder(spark, "gtf_write"), "sample.bam")
+    return numbered_gtf_lines(merged)

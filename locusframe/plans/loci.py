@@ -12,6 +12,7 @@ from locusframe.operators.expression import merge_gtfs
 from locusframe.operators.pipeline import label_reads, locus_graph, multimapped_tagged
 from locusframe.operators.sharding import shard_layout
 from locusframe.plans.common import HEAD, MAX_GAP, NUM_SHARDS, output_folder, table
+from locusframe.session import cut_lineage
 from locusframe.sources.sam_text import shard_sam_lines, write_shard_sam
 
 
@@ -121,9 +122,11 @@ def sharded_sam_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def _quantified(spark: SparkSession, data_dir: str, num_shards: int = NUM_SHARDS):
     alignments, contigs = _inputs(spark, data_dir)
     run = label_reads(alignments, contigs, MAX_GAP, num_shards, HEAD)
-    exons = Q.locus_exons(run.labelled)
-    sizes = run.sizes()
-    rows = Q.transcripts(run.loci, run.labels, exons, sizes)
+    # Exons and transcript rows (one row per exon or locus) feed several
+    # outputs; materialise each once.
+    exons = cut_lineage(Q.locus_exons(run.labelled))
+    sizes = cut_lineage(run.sizes())
+    rows = cut_lineage(Q.transcripts(run.loci, run.labels, exons, sizes))
     return run, exons, sizes, rows, contigs
 
 
@@ -136,7 +139,7 @@ def locus_quantification(spark: SparkSession, data_dir: str) -> DataFrame:
 def locus_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alignments in, whole-sample expression per locus out; also writes the merged GTF."""
     _, exons, sizes, rows, contigs = _quantified(spark, data_dir)
-    lines = Q.gtf_text(Q.quantify_loci(rows, exons), contigs)
+    lines = Q.gtf_text(Q.quantify_loci(rows, exons))
     merged = merge_gtfs(lines, sizes.select(F.col("shard_id").cast("bigint").alias("shard_id"), "size"))
     Q.write_gtf(merged, output_folder(spark, "locus_expression"), "alignments.bam")
     return Q.whole_sample(rows, sizes)
