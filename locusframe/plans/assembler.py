@@ -11,33 +11,22 @@ as an argument; ``{shard}`` in it is replaced by the shard id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from locusframe.operators.expression import merge_gtfs
+from locusframe.operators.end_to_end import run_pipeline
 from locusframe.operators.external import pipe_shards
 from locusframe.operators.pipeline import label_reads
 from locusframe.operators.quantify import write_gtf
 from locusframe.plans.common import HEAD, MAX_GAP, NUM_SHARDS, output_folder, table
-from locusframe.session import cut_lineage
 from locusframe.sources.sam_text import shard_sam_lines
 
 
-def _assembled(spark: SparkSession, data_dir: str, command: str, num_shards: int):
-    alignments, contigs = table(spark, data_dir, "alignments"), table(spark, data_dir, "contigs")
-    run = label_reads(alignments, contigs, MAX_GAP, num_shards, HEAD)
-    lines = shard_sam_lines(run.labelled, contigs, num_shards)
-    # The command's output is read twice by the merge (masses, then lines):
-    # materialise it once so the assembler runs once per shard.
-    output = cut_lineage(pipe_shards(lines, command))
-    return run, output
-
-
 def external_assembler_run(
     spark: SparkSession, data_dir: str, command: str, num_shards: int = NUM_SHARDS
 ) -> DataFrame:
     """``(shard_id, line_no, line)``: every line the command printed for every shard."""
-    _, output = _assembled(spark, data_dir, command, num_shards)
-    return output
+    alignments, contigs = table(spark, data_dir, "alignments"), table(spark, data_dir, "contigs")
+    run = label_reads(alignments, contigs, MAX_GAP, num_shards, HEAD)
+    return pipe_shards(shard_sam_lines(run.labelled, contigs, num_shards), command)
 
 
 def expression_run_with_assembler(
@@ -48,8 +37,7 @@ def expression_run_with_assembler(
     input_name: str = "alignments.bam",
 ) -> DataFrame:
     """Merged GTF lines with whole-sample FPKM and TPM; also written as ``<stem>.gtf``."""
-    run, output = _assembled(spark, data_dir, command, num_shards)
-    sizes = run.sizes().select(F.col("shard_id").cast("bigint").alias("shard_id"), "size")
-    merged = merge_gtfs(output, sizes)
-    write_gtf(merged, output_folder(spark, "expression_run_with_assembler"), input_name)
-    return merged
+    alignments, contigs = table(spark, data_dir, "alignments"), table(spark, data_dir, "contigs")
+    out = run_pipeline(alignments, contigs, MAX_GAP, num_shards, command=command, head=HEAD)
+    write_gtf(out.gtf_lines, output_folder(spark, "expression_run_with_assembler"), input_name)
+    return out.gtf_lines

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from locusframe.operators import graph as G
 from locusframe.operators import loci as L
 from locusframe.operators import quantify as Q
-from locusframe.operators.expression import merge_gtfs
+from locusframe.operators.end_to_end import run_pipeline
 from locusframe.operators.pipeline import label_reads, locus_graph, multimapped_tagged
 from locusframe.operators.sharding import shard_layout
 from locusframe.plans.common import HEAD, MAX_GAP, NUM_SHARDS, output_folder, table
@@ -138,8 +137,7 @@ def locus_quantification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locus_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alignments in, whole-sample expression per locus out; also writes the merged GTF."""
-    _, exons, sizes, rows, contigs = _quantified(spark, data_dir)
-    lines = Q.gtf_text(Q.quantify_loci(rows, exons))
-    merged = merge_gtfs(lines, sizes.select(F.col("shard_id").cast("bigint").alias("shard_id"), "size"))
-    Q.write_gtf(merged, output_folder(spark, "locus_expression"), "alignments.bam")
-    return Q.whole_sample(rows, sizes)
+    alignments, contigs = _inputs(spark, data_dir)
+    out = run_pipeline(alignments, contigs, MAX_GAP, NUM_SHARDS, head=HEAD)
+    Q.write_gtf(out.gtf_lines, output_folder(spark, "locus_expression"), "alignments.bam")
+    return Q.whole_sample(out.transcripts, out.sizes)
