@@ -13,11 +13,12 @@ round.  The label of a component is its least locus id.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locusframe.functions.alignment import is_multimapped
-from locusframe.session import cut_lineage
+from locusframe.session import cut_lineage, ship_package
 
 MAX_ROUNDS = 200
 
@@ -157,23 +158,49 @@ def component_size_histogram(components: DataFrame) -> DataFrame:
     )
 
 
-def component_depth(components: DataFrame, edges: DataFrame) -> DataFrame:
-    """Greatest hop distance from each component's least locus, for components of two or more.
+# Components with at most this many loci get their depth from one breadth-first
+# search inside a single task; larger ones are searched in distributed rounds.
+LOCAL_DEPTH_LIMIT = 200_000
+# Frontier rounds between lineage cuts of the collected depths.
+_DEPTH_FOLD_EVERY = 16
+
+
+def _search_one_component(rows: pd.DataFrame) -> pd.DataFrame:
+    """Depth of one component from its edge rows ``(component_id, u, v)``."""
+    root = int(rows["component_id"].iloc[0])
+    adjacency: dict[int, list[int]] = {}
+    for a, b in zip(rows["u"].tolist(), rows["v"].tolist()):
+        adjacency.setdefault(a, []).append(b)
+        adjacency.setdefault(b, []).append(a)
+    seen = {root}
+    frontier = [root]
+    depth = 0
+    while True:
+        nxt = []
+        for node in frontier:
+            for other in adjacency.get(node, ()):
+                if other not in seen:
+                    seen.add(other)
+                    nxt.append(other)
+        if not nxt:
+            return pd.DataFrame({"component_id": [root], "depth": [depth]})
+        depth += 1
+        frontier = nxt
+
 
-    Breadth-first search from every root at once.  In an undirected graph a
-    neighbour of a node at distance ``d`` is at ``d - 1``, ``d`` or ``d + 1``,
-    so the next frontier is the neighbours of the current one minus the current
-    and previous frontiers; no visited set is kept.  One round per hop.
+def _frontier_depths(roots: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """``(root, depth)`` by breadth-first rounds from every root at once.
+
+    In an undirected graph a neighbour of a node at distance ``d`` is at
+    ``d - 1``, ``d`` or ``d + 1``, so the next frontier is the neighbours of
+    the current one minus the current and previous frontiers; no visited set
+    is kept.  One round per hop, each cut from the lineage.
     """
-    both = _oriented(edges)
-    adjacency = cut_lineage(
-        both.unionByName(both.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    )
-    sizes = components.groupBy("component_id").agg(F.count(F.lit(1)).alias("n_loci"))
-    multi = sizes.filter(F.col("n_loci") >= 2)
-    frontier = cut_lineage(multi.select(F.col("component_id").alias("node"), F.col("component_id").alias("root")))
+    spark = roots.sparkSession
+    frontier = cut_lineage(roots.select(F.col("component_id").alias("node"), F.col("component_id").alias("root")))
     previous = frontier.limit(0)
-    reached = []
+    found = spark.createDataFrame([], "root bigint, depth bigint")
+    pending = []
     depth = 0
     while True:
         nxt = (
@@ -187,19 +214,52 @@ def component_depth(components: DataFrame, edges: DataFrame) -> DataFrame:
         if nxt.isEmpty():
             break
         depth += 1
-        reached.append(nxt.select("root").distinct().withColumn("depth", F.lit(depth).cast("bigint")))
+        pending.append(nxt.select("root").distinct().withColumn("depth", F.lit(depth).cast("bigint")))
+        if len(pending) >= _DEPTH_FOLD_EVERY:
+            for part in pending:
+                found = found.unionByName(part)
+            found = cut_lineage(found.groupBy("root").agg(F.max("depth").alias("depth")))
+            pending = []
         previous, frontier = frontier, nxt
-    spark = components.sparkSession
-    if reached:
-        per_root = reached[0]
-        for r in reached[1:]:
-            per_root = per_root.unionByName(r)
-        per_root = per_root.groupBy("root").agg(F.max("depth").alias("depth"))
-    else:
-        per_root = spark.createDataFrame([], "root bigint, depth bigint")
-    return (
-        multi.join(per_root, multi["component_id"] == per_root["root"], "left")
-        .select("component_id", "n_loci", F.coalesce("depth", F.lit(0)).cast("bigint").alias("depth"))
+    for part in pending:
+        found = found.unionByName(part)
+    return found.groupBy("root").agg(F.max("depth").alias("depth"))
+
+
+def component_depth(
+    components: DataFrame, edges: DataFrame, local_limit: int = LOCAL_DEPTH_LIMIT
+) -> DataFrame:
+    """Greatest hop distance from each component's least locus, for components of two or more.
+
+    ``components(locus_id, component_id)`` with ``component_id`` the least
+    locus id.  Each component with at most ``local_limit`` loci is searched
+    whole in one task (its edges grouped by component, ``applyInPandas``);
+    bigger components, which may hold a large share of the graph, are
+    searched by distributed frontier rounds, whose number is the depth of the
+    deepest big component only.  Both ways are exact.
+    """
+    both = _oriented(edges)
+    sizes = components.groupBy("component_id").agg(F.count(F.lit(1)).alias("n_loci"))
+    multi = sizes.filter(F.col("n_loci") >= 2)
+    owner = components.select(F.col("locus_id").alias("u"), "component_id")
+    labelled = cut_lineage(both.join(owner, "u").join(multi, "component_id"))
+
+    small = labelled.filter(F.col("n_loci") <= F.lit(int(local_limit))).select("component_id", "u", "v")
+    ship_package(components.sparkSession)
+    local = small.groupBy("component_id").applyInPandas(
+        _search_one_component, "component_id bigint, depth bigint"
+    )
+
+    big_edges = labelled.filter(F.col("n_loci") > F.lit(int(local_limit)))
+    adjacency = cut_lineage(
+        big_edges.select("u", "v").unionByName(big_edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    )
+    big_roots = multi.filter(F.col("n_loci") > F.lit(int(local_limit))).select("component_id")
+    distributed = _frontier_depths(big_roots, adjacency).select(F.col("root").alias("component_id"), "depth")
+
+    depths = local.unionByName(distributed)
+    return multi.join(depths, "component_id", "left").select(
+        "component_id", "n_loci", F.coalesce("depth", F.lit(0)).cast("bigint").alias("depth")
     )
 
 

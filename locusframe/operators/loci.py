@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from locusframe.functions.alignment import alignment_end, is_mapped, is_primary
+from locusframe.session import cut_lineage
 
 DEFAULT_MAX_GAP = 100
 DEFAULT_TILE_SIZE = 1_000_000
@@ -66,6 +67,7 @@ def merge_positions(
     max_gap: int | None,
     tile_size: int = DEFAULT_TILE_SIZE,
     keys: Sequence[str] = (),
+    materialize_tiles: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge position rows into loci.
 
@@ -73,7 +75,8 @@ def merge_positions(
     and partial-run start; ``runs`` has one row per partial run with
     ``locus_start`` and ``_local_index`` (0-based locus number on the contig).
     With ``max_gap=None`` the gap is read from a ``max_gap`` column, which must
-    then be one of ``keys``.
+    then be one of ``keys``.  ``materialize_tiles`` writes ``tiled`` to the
+    checkpoint folder first, for callers that read it again after the runs.
     """
     if tile_size < 1:
         raise ValueError("tile_size must be at least 1")
@@ -88,6 +91,8 @@ def merge_positions(
             in_tile.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ),
     )
+    if materialize_tiles:
+        tiled = cut_lineage(tiled)
 
     runs = tiled.groupBy(*keys, "contig", "_tile", "_run_start").agg(
         F.max("max_end").alias("_run_end"),
@@ -127,6 +132,10 @@ def contig_offsets(
 
 
 def _numbered_runs(runs: DataFrame, contigs: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    # Runs feed both the per-contig offsets and the numbered rows; materialise
+    # them (one row per partial run, bounded by loci plus tiles) so the scan
+    # and shuffles of the reads behind them run once.
+    runs = cut_lineage(runs)
     per_contig = runs.groupBy(*keys, "contig").agg((F.max("_local_index") + 1).alias("_n"))
     offsets = contig_offsets(per_contig, contigs, keys)
     return runs.join(offsets, [*keys, "contig"]).withColumn(
@@ -171,7 +180,7 @@ def position_loci(
     to its ``locus_id``; ``loci`` is as in :func:`summarize_loci`."""
     check_max_gap(max_gap)
     positions = position_table(mapped_alignments(alignments))
-    tiled, runs = merge_positions(positions, max_gap, tile_size)
+    tiled, runs = merge_positions(positions, max_gap, tile_size, materialize_tiles=True)
     numbered = _numbered_runs(runs, contigs, ())
     position_map = tiled.select("contig", "_tile", "_run_start", "ref_start").join(
         numbered.select("contig", "_tile", "_run_start", "locus_id"), ["contig", "_tile", "_run_start"]

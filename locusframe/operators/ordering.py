@@ -5,8 +5,10 @@ not scale.  ``number_rows`` instead
 
 1. range-partitions the rows on the full sort key (Spark samples the key, so
    even a hot value is spread when the key has a tie-break),
-2. sorts each partition and numbers its rows (and sums a weight) with a
-   vectorised Arrow pass,
+2. sorts each partition and numbers its rows in the JVM, from the row index
+   that ``monotonically_increasing_id`` keeps in its lower 33 bits (a
+   weight's running sum, needed only for small tables such as component
+   weights, uses a vectorised Arrow pass),
 3. checkpoints that result so the partition assignment is fixed, and
 4. adds, per partition, the count and weight of all earlier partitions, taken
    from a table with one row per partition.
@@ -31,6 +33,20 @@ LOCAL_RANK = "_local_rank"
 _LOCAL_SUM = "_local_sum"
 
 
+def local_rank() -> Column:
+    """1-based position of each row within its partition, in the order rows arrive.
+
+    ``monotonically_increasing_id`` is the partition id shifted left by 33
+    bits plus the row's index in the partition; evaluated right after a
+    per-partition sort it numbers the sorted rows without leaving the JVM.
+    """
+    return (
+        F.monotonically_increasing_id()
+        - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+        + F.lit(1)
+    )
+
+
 def local_numbering(weight: str | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
@@ -74,11 +90,15 @@ def number_rows(
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
     )
-    fields = list(ordered.schema.fields) + [T.StructField(LOCAL_RANK, T.LongType(), False)]
-    if weight is not None:
-        fields.append(T.StructField(_LOCAL_SUM, T.LongType(), False))
-    ship_package(ordered.sparkSession)
-    local = cut_lineage(ordered.mapInArrow(local_numbering(weight), T.StructType(fields)))
+    if weight is None:
+        local = cut_lineage(ordered.withColumn(LOCAL_RANK, local_rank()))
+    else:
+        fields = list(ordered.schema.fields) + [
+            T.StructField(LOCAL_RANK, T.LongType(), False),
+            T.StructField(_LOCAL_SUM, T.LongType(), False),
+        ]
+        ship_package(ordered.sparkSession)
+        local = cut_lineage(ordered.mapInArrow(local_numbering(weight), T.StructType(fields)))
 
     sums = [F.count(F.lit(1)).alias("_n")]
     if weight is not None:

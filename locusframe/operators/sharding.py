@@ -19,10 +19,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from locusframe.operators.ordering import LOCAL_RANK, local_numbering, number_rows, rank_components
-from locusframe.session import ship_package
+from locusframe.operators.ordering import local_rank, number_rows, rank_components
 
 DEFAULT_SHARDS = 10
 DEFAULT_HEAD = 1024
@@ -173,17 +171,16 @@ def partition_by_shard(labelled: DataFrame, num_shards: int, contigs: DataFrame
 def shard_layout(labelled: DataFrame, num_shards: int, contigs: DataFrame | None) -> DataFrame:
     """:func:`partition_by_shard` plus ``pos``, the 1-based rank of each row within its shard.
 
-    Partition ``i`` holds exactly shard ``i``, so numbering the rows of each
-    sorted partition in one Arrow pass gives the rank; no further shuffle.
+    Partition ``i`` holds exactly shard ``i``, so the partition-local row
+    number of each sorted partition is the rank; no further shuffle, and no
+    Python.
     """
     parted = partition_by_shard(
         labelled.select(F.col("shard_id").cast("int").alias("shard_id"), "qname", "flag", "contig", "ref_start", "cigar"),
         num_shards,
         contigs,
     )
-    schema = T.StructType(list(parted.schema.fields) + [T.StructField(LOCAL_RANK, T.LongType(), False)])
-    ship_package(parted.sparkSession)
-    return parted.mapInArrow(local_numbering(None), schema).withColumnRenamed(LOCAL_RANK, "pos")
+    return parted.withColumn("pos", local_rank())
 
 # Reference SQL (DuckDB) for k = 10 and head = 1024: a recursive fold over the
 # head carrying the list of loads, then the spare-capacity rule for the rest.
