@@ -306,3 +306,21 @@ weights AS (SELECT c.component_id, CAST(sum(n.n_primary) AS BIGINT) AS weight
 shards AS ({_balanced_on("weights")})
 SELECT c.locus_id, c.component_id, s.shard_id FROM comp c JOIN shards s USING (component_id)
 """
+
+# Reference SQL (DuckDB) for component depth: walks from each root of length below the
+# component's size, then the largest shortest distance.
+COMPONENT_DEPTH_SQL = (
+    GRAPH_COMPONENTS_SQL.strip().split("SELECT node AS locus_id, min(label) AS component_id FROM reach")[0].rstrip()
+    + """,
+comp AS (SELECT node AS locus_id, min(label) AS component_id FROM reach GROUP BY node),
+sizes AS (SELECT component_id, count(*) AS n FROM comp GROUP BY component_id HAVING count(*) >= 2),
+walk(node, root, d) AS (
+  SELECT component_id, component_id, 0 FROM sizes
+  UNION
+  SELECT e.b, w.root, w.d + 1 FROM walk w JOIN e ON e.a = w.node JOIN sizes s ON s.component_id = w.root
+  WHERE w.d + 1 < s.n)
+SELECT s.component_id, CAST(s.n AS BIGINT) AS n_loci, CAST(max(m.md) AS BIGINT) AS depth
+FROM sizes s JOIN (SELECT root, node, min(d) AS md FROM walk GROUP BY root, node) m ON m.root = s.component_id
+GROUP BY s.component_id, s.n
+"""
+)

@@ -39,6 +39,7 @@ FAST = [
     (pr.region_read_counts, I.REGION_READ_COUNTS_SQL),
     (pr.region_locus_overlap, I.REGION_LOCUS_OVERLAP_SQL),
     (pr.region_layout_write, R.REGION_LAYOUT_WRITE_SQL),
+    (pr.region_export, I.REGION_EXPORT_SQL),
     (ps.sam_text_ingest, S.SAM_TEXT_INGEST_SQL),
     (ps.sam_quarantine_report, S.SAM_QUARANTINE_REPORT_SQL),
     (ps.sam_header_contigs, S.SAM_HEADER_CONTIGS_SQL),
@@ -72,6 +73,7 @@ GRAPH = [
     (pg.graph_component_weights, G.GRAPH_COMPONENT_WEIGHTS_SQL),
     (pg.component_size_histogram, G.COMPONENT_SIZE_HISTOGRAM_SQL),
     (pg.graph_shard_assignment, G.GRAPH_SHARD_ASSIGNMENT_SQL),
+    (pg.component_depth, G.COMPONENT_DEPTH_SQL),
     (pl.locus_components, P.LOCUS_COMPONENTS_SQL),
     (pl.component_weight_totals, P.COMPONENT_WEIGHT_TOTALS_SQL),
     (pl.shard_assignment, P.SHARD_ASSIGNMENT_SQL),
