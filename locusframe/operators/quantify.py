@@ -216,7 +216,7 @@ def output_name(input_name: str) -> str:
 
 
 def write_gtf(merged: DataFrame, folder: str, input_name: str) -> str:
-    """Write merged lines in shard and line order to ``<folder>/<stem>.gtf``; return the path.
+    """Write merged lines in shard and line order to the new folder ``<folder>/<stem>.gtf``; return its path.
 
     The output is a folder of part files whose name order is line order:
     lines are range-partitioned on ``(shard_id, line_no)`` and sorted within
@@ -231,7 +231,7 @@ def write_gtf(merged: DataFrame, folder: str, input_name: str) -> str:
         .repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .select("line")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .text(path)
     )
     return path

@@ -13,8 +13,8 @@ def sam_text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed records of every valid SAM line; the records and quarantine are written as tables."""
     records, quarantine = S.parse_sam_lines(table(spark, data_dir, "sam_lines"))
     folder = output_folder(spark, "sam_text_ingest")
-    records.write.mode("overwrite").parquet(f"{folder}/records")
-    quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    records.write.mode("errorifexists").parquet(f"{folder}/records")
+    quarantine.write.mode("errorifexists").parquet(f"{folder}/quarantine")
     return spark.read.schema(records.schema).parquet(f"{folder}/records")
 
 
