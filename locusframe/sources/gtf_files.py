@@ -5,9 +5,8 @@ file per shard under ``<path>/shard_id=<id>/``, lines in order.
 ``read_gtf_files`` reads such files back, or the files an assembler wrote,
 as ``(shard_id, line_no, line)``: the shard id comes from the file's path
 (the first number after ``shard`` by default) and ``line_no`` counts lines
-from 1 within each file.  Each file is read whole by one task, which keeps
-exact line numbers; per-shard assembler outputs are far below the 2 GB
-limit of one text value.
+from 1 within each file.  Files are read as splittable text with exact line
+numbers (see :func:`locusframe.sources.sam_text.numbered_text_lines`).
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusframe.sources.sam_text import lines_of_files
+from locusframe.sources.sam_text import numbered_text_lines
 
 # Shard id in a file path: the digits after "shard", with an optional separator.
 SHARD_IN_PATH = r"shard[_=-]?(?:id=)?(\d+)"
@@ -27,15 +26,10 @@ def read_gtf_files(spark: SparkSession, path: str, shard_pattern: str = SHARD_IN
     A file whose path does not give a shard id fails the job, because its
     lines could not be rescaled with the right shard size.
     """
-    files = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(path, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file_name"), "value")
-    )
-    lines = lines_of_files(files)
-    digits = F.regexp_extract("file_name", shard_pattern, 1)
+    lines = numbered_text_lines(spark, path, recursive=True)
+    digits = F.regexp_extract("file_path", shard_pattern, 1)
     shard = F.when(digits != "", digits.cast("bigint")).otherwise(
-        F.raise_error(F.concat(F.lit("no shard id in path "), F.col("file_name")))
+        F.raise_error(F.concat(F.lit("no shard id in path "), F.col("file_path")))
     )
     return lines.select(shard.alias("shard_id"), "line_no", "line")
 

@@ -48,3 +48,25 @@ def test_sam_files_are_read_with_exact_line_numbers(spark):
     got = [tuple(r) for r in read_sam_files(spark, folder).orderBy("line_no").collect()]
     assert [(r[0], r[1]) for r in got] == [("a.sam", 1), ("a.sam", 2), ("a.sam", 3), ("a.sam", 4)]
     assert got[1][2].endswith("\r") and got[2][2] == ""
+
+
+def test_large_sam_file_read_in_splits_keeps_line_numbers(spark):
+    from locusframe.sources.sam_text import read_sam_files
+
+    folder = tempfile.mkdtemp(prefix="sam-test-")
+    # Made-up SAM-like text for the test: numbered lines, some ending in CR, some blank.
+    lines = []
+    for i in range(1, 20001):
+        lines.append("" if i % 997 == 0 else f"r{i}\t0\tc\t{i}\t60\t1M\t*\t0\t0\tA\tI" + ("\r" if i % 13 == 0 else ""))
+    for name in ("a.sam", "b.sam"):
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = read_sam_files(spark, folder)
+        assert df.rdd.getNumPartitions() > 4
+        got = {(r.file_name, r.line_no): r.line for r in df.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {(n, i + 1): line for n in ("a.sam", "b.sam") for i, line in enumerate(lines)}
+    assert got == want
