@@ -3,7 +3,8 @@
 Input is the table of per-shard SAM lines made by
 :func:`locusframe.sources.sam_text.shard_sam_lines`: partition ``i`` holds
 shard ``i``, header first, records in coordinate order.  Each task streams
-its shard's lines to a file in a task-private folder, runs the command with
+its shard's lines to a file in a task-private folder (under the executor's
+Spark local directory, removed when the task ends), runs the command with
 that file as standard input and turns every line the command prints into a
 row ``(shard_id, line_no, line)``, numbered from 1 in output order.
 
@@ -88,9 +89,15 @@ def _run_one(command: str, shard: int, sam_path: str, workdir: str) -> Iterator[
         yield _emit(shard, pending, line_no)
 
 
+def _task_scratch() -> str:
+    """A new folder for this task's files, in the executor's Spark local directory when known."""
+    local_dirs = [d for d in os.environ.get("SPARK_LOCAL_DIRS", "").split(",") if d and os.path.isdir(d)]
+    return tempfile.mkdtemp(prefix="locusframe-pipe-", dir=local_dirs[0] if local_dirs else None)
+
+
 def _pipe_partition(command: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        root = tempfile.mkdtemp(prefix="locusframe-pipe-")
+        root = _task_scratch()
         try:
             current: int | None = None
             handle = None
