@@ -8,6 +8,7 @@ from conftest import assert_same_rows, duck
 from locusframe.operators import expression as E
 from locusframe.operators import graph as G
 from locusframe.operators import intervals as I
+from locusframe.operators import junctions as J
 from locusframe.operators import loci as L
 from locusframe.operators import ordering as O
 from locusframe.operators import pipeline as P
@@ -34,6 +35,8 @@ FAST = [
     (pa.duplicate_record_report, R.DUPLICATE_RECORD_REPORT_SQL),
     (pa.alignment_header_check, R.ALIGNMENT_HEADER_CHECK_SQL),
     (pa.coordinate_sort, H.COORDINATE_SORT_SQL),
+    (pa.splice_junctions, J.SPLICE_JUNCTIONS_SQL),
+    (pa.read_group_stats, J.READ_GROUP_STATS_SQL),
     (pr.region_scan, I.REGION_SCAN_SQL),
     (pr.region_overlap_join, I.REGION_OVERLAP_JOIN_SQL),
     (pr.region_read_counts, I.REGION_READ_COUNTS_SQL),
