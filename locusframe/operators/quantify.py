@@ -128,7 +128,7 @@ def whole_sample(transcript_rows: DataFrame, sizes: DataFrame) -> DataFrame:
     ``fpkm' = fpkm * S / N`` and ``tpm' = tpm * mass_s / sum(mass)`` with
     ``mass_s = S * sum(fpkm in s)``; 0 when ``N`` or the total mass is 0.
     The per-shard factors have one row per shard and the totals one row, so
-    both are broadcast; everything stays one lazy plan.
+    both are broadcast.
     """
     per_shard = transcript_rows.groupBy("shard_id").agg(F.sum("fpkm").alias("_fpkm_sum"))
     factors = (
