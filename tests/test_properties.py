@@ -98,3 +98,18 @@ def test_long_chain_in_random_id_order_converges(spark):
     got = {r.locus_id: r.component_id for r in labels.collect()}
     assert got[-5] == -5
     assert {got[i] for i in ids} == {min(ids)}
+
+
+def test_locus_lookup_by_broadcast_bins_equals_the_position_join(inputs, monkeypatch):
+    from locusframe.operators import pipeline as P
+
+    alignments, contigs = inputs
+
+    def labelled():
+        run = P.label_reads(alignments, contigs, 100, 10)
+        cols = ["qname", "flag", "contig", "ref_start", "cigar", "locus_id", "component_id", "shard_id"]
+        return sorted(tuple(r) for r in run.labelled.select(*cols).collect())
+
+    broadcast = labelled()
+    monkeypatch.setattr(P, "MAX_BROADCAST_LOCUS_BINS", 0)
+    assert labelled() == broadcast
