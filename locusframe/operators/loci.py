@@ -191,6 +191,52 @@ def position_loci(
     return position_map, loci
 
 
+# Loci are found by the bin of a row's start: bins of this many bases.
+LOOKUP_BIN = 1 << 20
+# Most (locus, bin) rows broadcast for the lookup; above it rows join the position map.
+MAX_BROADCAST_LOCUS_BINS = 2_000_000
+
+
+def with_locus(
+    rows: DataFrame, loci: DataFrame, position_map: DataFrame, labels: DataFrame | None = None
+) -> DataFrame:
+    """``rows`` (mapped, with ``contig`` and ``ref_start``) plus ``locus_id`` and the columns of ``labels``.
+
+    Loci are disjoint closed intervals ``[locus_start, locus_end]`` per contig
+    (neighbours are more than ``max_gap`` apart) and every mapped row starts
+    inside its own locus.  Loci are bounded by the genome, not by the reads,
+    so when the loci cut into ``LOOKUP_BIN`` bins number at most
+    ``MAX_BROADCAST_LOCUS_BINS`` (checked with one small job), they are
+    broadcast and each row finds its locus by a hash join on
+    ``(contig, bin of ref_start)`` plus the range test: the rows are not
+    shuffled.  Otherwise rows join the position map on ``(contig, ref_start)``.
+    """
+    table = loci.select(F.col("contig").alias("_lcontig"), "locus_start", "locus_end", "locus_id")
+    if labels is not None:
+        table = table.join(labels, "locus_id")
+    bins = table.withColumn(
+        "_lbin",
+        F.explode(
+            F.sequence(
+                F.floor(F.col("locus_start") / F.lit(LOOKUP_BIN)).cast("bigint"),
+                F.floor(F.col("locus_end") / F.lit(LOOKUP_BIN)).cast("bigint"),
+            )
+        ),
+    )
+    if bins.limit(MAX_BROADCAST_LOCUS_BINS + 1).count() <= MAX_BROADCAST_LOCUS_BINS:
+        keyed = rows.withColumn("_rbin", F.floor(F.col("ref_start") / F.lit(LOOKUP_BIN)).cast("bigint"))
+        b = F.broadcast(bins)
+        cond = (
+            (keyed["contig"] == b["_lcontig"])
+            & (keyed["_rbin"] == b["_lbin"])
+            & (keyed["ref_start"] >= b["locus_start"])
+            & (keyed["ref_start"] <= b["locus_end"])
+        )
+        return keyed.join(b, cond).drop("_rbin", "_lbin", "_lcontig", "locus_start", "locus_end")
+    mapped_to = position_map if labels is None else position_map.join(labels, "locus_id")
+    return rows.join(mapped_to, ["contig", "ref_start"])
+
+
 def assign_loci(
     alignments: DataFrame,
     contigs: DataFrame | None = None,
@@ -202,8 +248,8 @@ def assign_loci(
     Primary, secondary, supplementary and duplicate rows all take part;
     repeated records give repeated rows; unmapped rows are absent.
     """
-    position_map, _ = position_loci(alignments, contigs, max_gap, tile_size)
-    return mapped_alignments(alignments).join(position_map, ["contig", "ref_start"])
+    position_map, loci = position_loci(alignments, contigs, max_gap, tile_size)
+    return with_locus(mapped_alignments(alignments), loci, position_map)
 
 
 def gap_sweep(

@@ -45,8 +45,8 @@ def locus_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _multi_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     alignments, contigs = _inputs(spark, data_dir)
-    position_map, _ = L.position_loci(alignments, contigs, MAX_GAP)
-    return multimapped_tagged(alignments, position_map)
+    position_map, loci = L.position_loci(alignments, contigs, MAX_GAP)
+    return multimapped_tagged(alignments, position_map, loci)
 
 
 def multimap_locus_sets(spark: SparkSession, data_dir: str) -> DataFrame:

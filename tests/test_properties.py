@@ -101,6 +101,7 @@ def test_long_chain_in_random_id_order_converges(spark):
 
 
 def test_locus_lookup_by_broadcast_bins_equals_the_position_join(inputs, monkeypatch):
+    from locusframe.operators import loci as L
     from locusframe.operators import pipeline as P
 
     alignments, contigs = inputs
@@ -111,5 +112,5 @@ def test_locus_lookup_by_broadcast_bins_equals_the_position_join(inputs, monkeyp
         return sorted(tuple(r) for r in run.labelled.select(*cols).collect())
 
     broadcast = labelled()
-    monkeypatch.setattr(P, "MAX_BROADCAST_LOCUS_BINS", 0)
+    monkeypatch.setattr(L, "MAX_BROADCAST_LOCUS_BINS", 0)
     assert labelled() == broadcast
