@@ -114,3 +114,31 @@ def test_locus_lookup_by_broadcast_bins_equals_the_position_join(inputs, monkeyp
     broadcast = labelled()
     monkeypatch.setattr(L, "MAX_BROADCAST_LOCUS_BINS", 0)
     assert labelled() == broadcast
+
+
+@pytest.mark.parametrize("command", [None, "cat > /dev/null; echo '# nothing'"])
+def test_empty_unmapped_and_edgeless_inputs(spark, command):
+    from locusframe.schemas import ALIGNMENTS
+
+    contigs = spark.createDataFrame([("c", 1000, 0)], "contig string, length bigint, contig_order int")
+    nh1 = [{"tag": "NH", "type": "i", "value": "1"}]
+    cases = {
+        "empty": ([], 0),
+        "unmapped": ([("a", 4, None, None, 0, None, None, None, 0, None, None, [])], 0),
+        "edgeless": (
+            [("a", 0, "c", 10, 60, "10M", None, None, 0, None, None, nh1),
+             ("b", 0, "c", 500, 60, "10M", None, None, 0, None, None, [])],
+            2,
+        ),
+    }
+    for rows, n_loci in cases.values():
+        out = run_pipeline(spark.createDataFrame(rows, ALIGNMENTS), contigs, 100, 3, command=command)
+        assert out.sizes.count() == 3
+        assert out.sizes.agg(F.sum("size")).first()[0] == n_loci
+        if command is None:
+            values = whole_sample(out.transcripts, out.sizes).collect()
+            assert len(values) == n_loci
+            assert all(math.isclose(r.fpkm, 5e7) and math.isclose(r.tpm, 5e5) for r in values)
+            assert out.gtf_lines.count() == 2 * n_loci
+        else:
+            assert out.gtf_lines.count() == 0
