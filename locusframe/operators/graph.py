@@ -37,17 +37,49 @@ def read_locus_sets(tagged: DataFrame) -> DataFrame:
     )
 
 
-def locus_edges(tagged: DataFrame) -> DataFrame:
+# Members of one read name per pairing bucket in ``locus_edges``.
+EDGE_BUCKET = 1024
+
+
+def locus_edges(tagged: DataFrame, bucket_size: int = EDGE_BUCKET) -> DataFrame:
     """Every distinct pair ``src < dst`` of loci sharing a multi-mapped read name.
 
     A name in ``m`` loci gives all ``m(m-1)/2`` pairs: this is the graph as a
     report.  The component jobs use :func:`star_edges` instead, which gives the
     same components from ``m - 1`` edges per name.
+
+    The pairs of one name are not made in one task: its loci are hashed into
+    ``ceil(m / bucket_size)`` buckets, and bucket pair ``(i, j)`` with
+    ``i <= j`` is its own join key, so a task makes at most about
+    ``bucket_size**2`` pairs whatever the name.  Each unordered pair of a
+    name comes from exactly one bucket pair.
     """
+    if bucket_size < 1:
+        raise ValueError("bucket_size must be at least 1")
     members = multimapped_memberships(tagged)
-    a = members.select("qname", F.col("locus_id").alias("src"))
-    b = members.select("qname", F.col("locus_id").alias("dst"))
-    return a.join(b, "qname").filter(F.col("src") < F.col("dst")).select("src", "dst").distinct()
+    counts = members.groupBy("qname").agg(F.count(F.lit(1)).alias("_m"))
+    n_buckets = F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(int(bucket_size)))).cast("int")
+    keyed = (
+        members.join(counts, "qname")
+        .withColumn("_s", n_buckets)
+        .withColumn("_b", F.pmod(F.xxhash64("locus_id"), F.col("_s")).cast("int"))
+    )
+    left = keyed.select(
+        "qname",
+        F.col("locus_id").alias("_x"),
+        F.col("_b").alias("_i"),
+        F.explode(F.sequence(F.col("_b"), F.col("_s") - 1)).alias("_j"),
+    )
+    right = keyed.select(
+        "qname",
+        F.col("locus_id").alias("_y"),
+        F.col("_b").alias("_j"),
+        F.explode(F.sequence(F.lit(0), F.col("_b"))).alias("_i"),
+    )
+    pairs = left.join(right, ["qname", "_i", "_j"]).filter(
+        (F.col("_i") < F.col("_j")) | (F.col("_x") < F.col("_y"))
+    )
+    return pairs.select(F.least("_x", "_y").alias("src"), F.greatest("_x", "_y").alias("dst")).distinct()
 
 
 def star_edges(tagged: DataFrame) -> DataFrame:
