@@ -148,9 +148,21 @@ def coordinate_order(prefix: list[str] | None = None) -> list[Column]:
 
 
 def coordinate_sort(alignments: DataFrame, contigs: DataFrame | None) -> DataFrame:
-    """All rows with ``ord`` from 1 in header order, position and tie-break; unplaced last."""
-    rows = with_contig_order(alignments.select("qname", "flag", "contig", "ref_start", "cigar"), contigs)
-    return number_rows(rows, coordinate_order(), rank_col="ord").select(
+    """All rows with ``ord`` from 1 in header order, position and tie-break; unplaced last.
+
+    Repeated records are equal in every sort column; a last key from the
+    scan order (taken before any shuffle, so it is the same on every
+    recompute) lets the range partitioner spread even a large group of
+    copies over many tasks.  Copies are indistinguishable, so the numbering
+    is unchanged as a set of rows.
+    """
+    rows = with_contig_order(
+        alignments.select(
+            "qname", "flag", "contig", "ref_start", "cigar", F.monotonically_increasing_id().alias("_copy")
+        ),
+        contigs,
+    )
+    return number_rows(rows, coordinate_order() + [F.col("_copy")], rank_col="ord").select(
         "ord", "qname", "flag", "contig", "ref_start", "cigar"
     )
 
