@@ -4,7 +4,9 @@ The table is Parquet partitioned by ``shard_id``.  Writing a batch uses
 dynamic partition overwrite: every shard present in the batch has all of
 its earlier rows replaced, shards absent from the batch keep theirs, and
 writing the same batch again leaves the table as it was.  Each shard's
-folder is swapped in as a whole when the job commits.
+folder is swapped in as a whole when the job commits.  Rows are range
+partitioned on ``(shard_id, line_no)``, so a shard holding most of the lines
+is written by several tasks, each into few files.
 """
 
 from __future__ import annotations
@@ -17,9 +19,10 @@ from locusframe.schemas import GTF_LINES
 
 def upsert_shard_lines(batch: DataFrame, path: str) -> None:
     """Write ``batch(shard_id, line_no, line)`` into the table at ``path``, replacing its shards."""
+    n = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         batch.select("shard_id", "line_no", "line")
-        .repartition("shard_id")
+        .repartitionByRange(n, "shard_id", "line_no")
         .sortWithinPartitions("shard_id", "line_no")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
