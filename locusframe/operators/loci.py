@@ -194,7 +194,7 @@ def position_loci(
 # Loci are found by the bin of a row's start: bins of this many bases.
 LOOKUP_BIN = 1 << 20
 # Most (locus, bin) rows broadcast for the lookup; above it rows join the position map.
-MAX_BROADCAST_LOCUS_BINS = 2_000_000
+MAX_BROADCAST_LOCUS_BINS = 1_000_000
 
 
 def with_locus(
