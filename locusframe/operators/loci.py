@@ -67,7 +67,6 @@ def merge_positions(
     max_gap: int | None,
     tile_size: int = DEFAULT_TILE_SIZE,
     keys: Sequence[str] = (),
-    materialize_tiles: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge position rows into loci.
 
@@ -75,8 +74,7 @@ def merge_positions(
     and partial-run start; ``runs`` has one row per partial run with
     ``locus_start`` and ``_local_index`` (0-based locus number on the contig).
     With ``max_gap=None`` the gap is read from a ``max_gap`` column, which must
-    then be one of ``keys``.  ``materialize_tiles`` writes ``tiled`` to the
-    checkpoint folder first, for callers that read it again after the runs.
+    then be one of ``keys``.
     """
     if tile_size < 1:
         raise ValueError("tile_size must be at least 1")
@@ -91,8 +89,6 @@ def merge_positions(
             in_tile.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ),
     )
-    if materialize_tiles:
-        tiled = cut_lineage(tiled)
 
     runs = tiled.groupBy(*keys, "contig", "_tile", "_run_start").agg(
         F.max("max_end").alias("_run_end"),
@@ -180,7 +176,10 @@ def position_loci(
     to its ``locus_id``; ``loci`` is as in :func:`summarize_loci`."""
     check_max_gap(max_gap)
     positions = position_table(mapped_alignments(alignments))
-    tiled, runs = merge_positions(positions, max_gap, tile_size, materialize_tiles=True)
+    # The position map is only needed when loci are too many to broadcast
+    # (see ``with_locus``); it stays lazy, and only that case reads the
+    # positions a second time.
+    tiled, runs = merge_positions(positions, max_gap, tile_size)
     numbered = _numbered_runs(runs, contigs, ())
     position_map = tiled.select("contig", "_tile", "_run_start", "ref_start").join(
         numbered.select("contig", "_tile", "_run_start", "locus_id"), ["contig", "_tile", "_run_start"]

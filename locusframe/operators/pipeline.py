@@ -83,7 +83,6 @@ def locus_graph(
     check_max_gap(max_gap)
     mapped = mapped_alignments(alignments)
     position_map, loci = position_loci(alignments, contigs, max_gap, tile_size)
-    position_map = cut_lineage(position_map)
     loci = cut_lineage(loci)
     multi = mapped.filter(is_multimapped()).select("qname", "contig", "ref_start", "tags")
     edges = star_edges(with_locus(multi, loci, position_map))
