@@ -22,7 +22,8 @@ of the intervals and merged again, which is what makes the job scale:
 
 Locus ids are dense from 0 in contig header order (``contig_order``; contigs
 missing from the header after, by name), then by start.  Reads find their
-locus through an equi-join on ``(contig, ref_start)``.
+locus through a size-checked broadcast of the loci cut into bins (see
+:func:`with_locus`), or else an equi-join on ``(contig, ref_start)``.
 """
 
 from __future__ import annotations
