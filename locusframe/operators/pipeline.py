@@ -3,17 +3,20 @@
 ``label_reads`` runs the whole chain once and returns every intermediate
 table, so jobs that need several of them share one plan:
 
-1. loci and a map from each mapped ``(contig, ref_start)`` to its locus;
-2. star edges from multi-mapped read names (only those rows are joined to
-   the position map);
+1. loci (and, lazily, a map from each mapped ``(contig, ref_start)`` to its
+   locus);
+2. star edges from multi-mapped read names (only those rows look up their
+   locus);
 3. connected components of the locus graph;
 4. component weights (primary counts) and their balanced shards;
-5. per-locus labels, joined onto the position map, then onto the reads.
-
-Reads are joined once, on ``(contig, ref_start)``.  The other side has one
-row per position, so a hot position is a skewed key only on the read side,
-which adaptive execution splits.  Per-locus and per-position tables are
-checkpointed because several later stages read them.
+5. per-locus labels, attached to every mapped read.
+
+Reads find their locus with :func:`locusframe.operators.loci.with_locus`:
+a size-checked broadcast of the loci cut into bins, so the reads are not
+shuffled; only when the loci are too many does it fall back to an
+equi-join on ``(contig, ref_start)``, where a hot position is a skewed key
+on the read side only, which adaptive execution splits.  Per-locus tables
+are checkpointed because several later stages read them.
 """
 
 from __future__ import annotations
