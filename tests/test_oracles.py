@@ -70,7 +70,7 @@ FAST = [
     (pl.multimap_hit_histogram, P.MULTIMAP_HIT_HISTOGRAM_SQL),
 ]
 
-# Jobs that run connected components: checked on the small folder.
+# Jobs that run connected components: checked on the small folder and the odd one.
 GRAPH = [
     (pg.graph_components, G.GRAPH_COMPONENTS_SQL),
     (pg.graph_component_weights, G.GRAPH_COMPONENT_WEIGHTS_SQL),
@@ -99,5 +99,9 @@ def test_fast_job_matches_sql(spark, job, sql, folder):
 
 
 @pytest.mark.parametrize("job,sql", GRAPH, ids=[j.__name__ for j, _ in GRAPH])
-def test_graph_job_matches_sql(spark, small_dir, job, sql):
-    assert_same_rows(job(spark, small_dir), duck(small_dir, sql))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_graph_job_matches_sql(spark, job, sql, folder):
+    from conftest import data_dir
+
+    d = data_dir(folder)
+    assert_same_rows(job(spark, d), duck(d, sql))
