@@ -33,12 +33,14 @@ class _Pieces(dict):
     def __init__(self, path: str, value):
         self.tokenizer, self.value = _tokenizer(path), value
 
-    def learn(self, pieces: list[str]) -> dict:
+    def learn(self, pieces: list) -> dict:
         """Encode what is new in one batch; returns where to look all of them up."""
         if len(self) > REMEMBERED:
             self.clear()
         new = list({p for p in pieces if p not in self})
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        encoded = self.tokenizer.encode_batch_fast(
+            [p.decode() if isinstance(p, bytes) else p for p in new], add_special_tokens=False
+        )
         found = {p: self.value(e) for p, e in zip(new, encoded)}
         long = {p: v for p, v in found.items() if len(p) > _LONG}
         self.update((p, v) for p, v in found.items() if p not in long)
@@ -51,7 +53,7 @@ class _Both:
     def __init__(self, pieces: dict, long: dict):
         self.pieces, self.long = pieces, long
 
-    def __getitem__(self, piece: str):
+    def __getitem__(self, piece):
         return self.long[piece] if piece in self.long else self.pieces[piece]
 
 
@@ -81,7 +83,7 @@ class TokenEncoder:
         self.pieces = _Pieces(path, lambda encoding: np.array(encoding.ids, "<u4").tobytes())
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [re.split(r"[\x20\x09-\x0D]+", text) for text in texts]
+        cut = [text.encode().split() for text in texts]  # at ASCII white space
         known = self.pieces.learn([p for pieces in cut for p in pieces])
         return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
 
