@@ -241,11 +241,11 @@ def one_per_group(docs: DataFrame, shingle: int = 4, radius: int = 4, doc_id: st
     does every row without an id.
     """
     groups = near_duplicates(docs, shingle, radius, doc_id, text)
-    firsts = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
-    kept = docs.join(firsts, F.col(doc_id) == F.col("_first"), "left_semi")
-    order = Window.partitionBy(doc_id).orderBy(F.xxhash64(text))
-    kept = kept.withColumn("_copy", F.row_number().over(order)).filter("_copy = 1").drop("_copy")
-    return kept.unionByName(docs.filter(F.col(doc_id).isNull()))
+    firsts = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("id")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).cast("long").alias("id"), F.xxhash64(F.col(text)).alias("text_hash"))
+    order = Window.partitionBy("id").orderBy("text_hash")
+    kept = rows.join(firsts, "id", "left_semi").withColumn("copy", F.row_number().over(order)).filter("copy = 1")
+    return kept.select("row.*").unionByName(docs.filter(F.col(doc_id).isNull()))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
