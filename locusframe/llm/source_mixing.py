@@ -31,7 +31,7 @@ def word_count(text: Column) -> Column:
 def text_quality(text: Column) -> Column:
     """A weight from 0.1 to 1: the share of letters and blanks, which junk lacks."""
     odd = F.length(F.regexp_replace(text, r"[\p{L}\s.,]+", ""))
-    return F.greatest(F.lit(0.1), 1 - F.coalesce(odd / F.length(text), F.lit(0.0)))
+    return F.greatest(F.lit(0.1), 1 - F.coalesce(F.try_divide(odd, F.length(text)), F.lit(0.0)))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
