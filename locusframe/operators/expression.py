@@ -71,12 +71,16 @@ def attach_shard_sizes(gtf_lines: DataFrame, sizes: DataFrame) -> DataFrame:
     )
 
 
-def shard_factors(content: DataFrame, sizes: DataFrame) -> tuple[DataFrame, Column, Column]:
-    """Per shard of ``sizes``: ``size, fpkm_sum, mass, tpm_factor``; plus ``N`` and total mass."""
-    fpkm_sums = content.groupBy("shard_id").agg(F.sum("_fpkm").alias("_fpkm_sum"))
-    factors = sizes.select("shard_id", "size").join(fpkm_sums, "shard_id", "left").select(
+def shard_factors(lines: DataFrame, sizes: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """Per shard of ``sizes``: ``size, fpkm_sum, mass, tpm_factor``; plus ``N`` and total mass.
+
+    ``lines`` holds all lines, comments included: a shard without a size is an
+    error whatever it printed.
+    """
+    fpkm_sums = lines.groupBy("shard_id").agg(F.sum("_fpkm").alias("_fpkm_sum"))
+    factors = sizes.select("shard_id", "size").join(fpkm_sums, "shard_id", "full_outer").select(
         "shard_id",
-        "size",
+        _checked_size(F.col("size"), F.col("shard_id")).alias("size"),
         F.coalesce("_fpkm_sum", F.lit(0.0)).alias("fpkm_sum"),
     )
     factors = factors.withColumn("mass", F.col("size").cast("double") * F.col("fpkm_sum"))
@@ -88,22 +92,24 @@ def shard_factors(content: DataFrame, sizes: DataFrame) -> tuple[DataFrame, Colu
     return factors, total_size, total_mass
 
 
-def _content_with_values(gtf_lines: DataFrame) -> DataFrame:
-    return drop_comments(gtf_lines).withColumn("_fpkm", G.fpkm("line")).withColumn("_tpm", G.tpm("line"))
+def _with_values(gtf_lines: DataFrame) -> DataFrame:
+    """Every line with its FPKM and TPM, null on comments and blank lines."""
+    content = G.is_content_line("line")
+    return gtf_lines.withColumn("_fpkm", F.when(content, G.fpkm("line"))).withColumn("_tpm", F.when(content, G.tpm("line")))
 
 
 def shard_expression_mass(gtf_lines: DataFrame, sizes: DataFrame) -> DataFrame:
     """One row per shard of ``sizes``: ``size, fpkm_sum, mass, tpm_factor``."""
-    factors, _, _ = shard_factors(_content_with_values(gtf_lines), sizes)
+    factors, _, _ = shard_factors(_with_values(gtf_lines), sizes)
     return factors.select("shard_id", "size", "fpkm_sum", "mass", "tpm_factor")
 
 
 def rescaled_lines(gtf_lines: DataFrame, sizes: DataFrame) -> DataFrame:
     """Content lines with ``_fpkm, _tpm`` (shard-local) and ``fpkm_new, tpm_new`` (whole-sample)."""
     small = shard_table_is_small(sizes)
-    content = _content_with_values(gtf_lines)
-    factors, total_size, _ = shard_factors(content, sizes)
-    joined = content.join(
+    lines = _with_values(gtf_lines)
+    factors, total_size, _ = shard_factors(lines, sizes)
+    joined = drop_comments(lines).join(
         _maybe_broadcast(factors.select("shard_id", "size", "tpm_factor"), small), "shard_id", "left"
     )
     size = _checked_size(F.col("size"), F.col("shard_id"))
@@ -208,7 +214,7 @@ def parse_gtf(gtf_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     def f(i: int) -> Column:
         return F.col("_fields")[i]
 
-    attrs_text = F.array_join(F.slice("_fields", 9, F.lit(1_000_000)), "\t")
+    attrs_text = F.array_join(F.slice("_fields", F.lit(9), F.size("_fields")), "\t")
     features = good.select(
         "shard_id",
         "line_no",

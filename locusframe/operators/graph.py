@@ -104,7 +104,7 @@ def multimap_hit_histogram(tagged: DataFrame) -> DataFrame:
     return sets.groupBy(F.col("n_loci").cast("int").alias("n_loci")).agg(
         F.count(F.lit(1)).alias("n_names")
     ).withColumn(
-        "n_edges", (F.col("n_names") * F.col("n_loci") * (F.col("n_loci") - 1) / 2).cast("bigint")
+        "n_edges", F.expr("n_names * n_loci * (n_loci - 1) div 2")
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from locusframe.operators import expression as E
 from locusframe.operators.quantify import numbered_gtf_lines, write_gtf
 from locusframe.plans.common import output_folder, table
+from locusframe.session import cut_lineage
 
 
 def _lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -44,9 +45,12 @@ def gtf_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gtf_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed GTF features with ordered attributes."""
-    features, _ = E.parse_gtf(table(spark, data_dir, "gtf_lines"))
-    return features
+    """Typed GTF features with ordered attributes; features and quarantine are written as tables."""
+    features, quarantine = E.parse_gtf(table(spark, data_dir, "gtf_lines"))
+    folder = output_folder(spark, "gtf_parse")
+    features.write.parquet(f"{folder}/features")
+    quarantine.write.parquet(f"{folder}/quarantine")
+    return spark.read.schema(features.schema).parquet(f"{folder}/features")
 
 
 def gtf_shard_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +65,6 @@ def transcript_expression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gtf_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge and write ``sample.gtf`` in shard and line order; return the numbered lines."""
-    merged = E.merge_gtfs(*_lines(spark, data_dir))
+    merged = cut_lineage(E.merge_gtfs(*_lines(spark, data_dir)))
     write_gtf(merged, output_folder(spark, "gtf_write"), "sample.bam")
     return numbered_gtf_lines(merged)

@@ -24,8 +24,10 @@ def sam_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sam_header_contigs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``@SQ`` dictionary of every file."""
-    return S.header_contigs(table(spark, data_dir, "sam_lines"))
+    """The ``@SQ`` dictionary of every file; lengths on which files disagree are written as a report."""
+    contigs = S.header_contigs(table(spark, data_dir, "sam_lines"))
+    S.header_conflicts(contigs).write.parquet(f"{output_folder(spark, 'sam_header_contigs')}/conflicts")
+    return contigs
 
 
 def delimiter_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,15 @@ REGIONS = T.StructType(
     ]
 )
 
+RUN_LINES = T.StructType(
+    [
+        T.StructField("shard_id", T.LongType()),
+        T.StructField("run_no", T.LongType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 GTF_LINES = T.StructType(
     [
         T.StructField("shard_id", T.LongType()),
@@ -104,6 +113,7 @@ TABLE_SCHEMAS = {
     "sam_lines": SAM_LINES,
     "regions": REGIONS,
     "gtf_lines": GTF_LINES,
+    "run_lines": RUN_LINES,
     "shard_sizes": SHARD_SIZES,
     "locus_nodes": LOCUS_NODES,
     "locus_links": LOCUS_LINKS,

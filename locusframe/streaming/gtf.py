@@ -1,16 +1,19 @@
-"""Merging assembler output as shards finish.
-
-Shard outputs land as files of ``(shard_id, line_no, line)`` rows.  Each
-micro-batch upserts its shards into a shard store (a shard that arrives
-again replaces all of its earlier lines).  Once every shard of the size
-table with a non-zero size has arrived, the batch publishes the merged,
-rescaled GTF (see :func:`locusframe.operators.expression.merge_gtfs`) as a
-new version of the published table; later re-arrivals publish again.  A
-shard whose assembler printed nothing can announce itself with one row
-whose ``line`` is null; such rows count as arrival and are not merged.
-
-Published versions are ``batch_id`` partitions, so a replayed batch rewrites
-its own version and readers take the newest.
+"""Merging assembler output as shards finish, run by run.
+
+Output arrives as ``(shard_id, run_no, line_no, line)`` rows.  A shard can be
+run again under a greater ``run_no``, a run can arrive in several pieces and a
+piece can arrive twice.  A run that came to its end closes with a row whose
+``line`` is null.
+
+Every micro-batch is appended as it is.  What counts is decided from all rows so
+far: of each shard, the finished run with the greatest number, each line once.
+So it does not matter how rows fall into files and batches.  Once every shard
+with reads has a finished run, the batch publishes the merged, rescaled GTF (see
+:func:`locusframe.operators.expression.merge_gtfs`); a later finished run
+publishes again.
+
+Batches and published versions are ``batch_id`` partitions, so a replayed batch
+rewrites its own and readers take the newest version.
 """
 
 from __future__ import annotations
@@ -18,38 +21,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusframe.operators.expression import merge_gtfs
-from locusframe.schemas import GTF_LINES
-from locusframe.sources.shard_store import read_shard_lines, upsert_shard_lines
-from locusframe.streaming.common import latest_batch, start, write_batch
+from locusframe.operators.expression import GTF_MERGE_SQL, merge_gtfs
+from locusframe.schemas import GTF_LINES, RUN_LINES
+from locusframe.streaming.common import latest_batch, read_batches, start, write_batch
 
 
-def gtf_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Shard output rows of Parquet files landing in ``folder`` (a glob is allowed)."""
-    reader = spark.readStream.schema(GTF_LINES)
+def run_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows of Parquet files landing in ``folder`` (a glob is allowed)."""
+    reader = spark.readStream.schema(RUN_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)
 
 
-def missing_shards(stored: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Shards with a non-zero size that have not arrived yet."""
-    arrived = stored.select("shard_id").distinct()
-    return sizes.filter(F.col("size") != 0).select("shard_id").join(arrived, "shard_id", "left_anti")
+def finished_runs(rows: DataFrame) -> DataFrame:
+    """``(shard_id, run_no)``: the newest finished run of each shard that has one."""
+    return rows.filter(F.col("line").isNull()).groupBy("shard_id").agg(F.max("run_no").alias("run_no"))
+
+
+def missing_shards(runs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Shards with reads that have no finished run yet."""
+    return sizes.filter("size > 0").select("shard_id").join(runs, "shard_id", "left_anti")
+
+
+def current_lines(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Lines of the runs that count, each once."""
+    lines = rows.filter(F.col("line").isNotNull()).join(runs, ["shard_id", "run_no"], "left_semi")
+    return lines.dropDuplicates(["shard_id", "line_no"]).select("shard_id", "line_no", "line")
 
 
 def start_gtf_merge(
-    stream: DataFrame, sizes: DataFrame, store: str, published: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame, sizes: DataFrame, arrived: str, published: str, checkpoint: str, available_now: bool = True
 ):
-    """Upsert arriving shards into ``store``; publish the merge into ``published`` once complete."""
+    """Append arriving rows to ``arrived``; publish the merge into ``published`` once all shards are in.
+
+    A shard that is missing from ``sizes`` is an error, even if it printed nothing.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        upsert_shard_lines(batch.select("shard_id", "line_no", "line"), store)
-        stored = read_shard_lines(spark, store)
-        if missing_shards(stored, sizes).limit(1).count() == 0:
-            merged = merge_gtfs(stored.filter(F.col("line").isNotNull()), sizes)
-            write_batch(merged, published, batch_id)
+        write_batch(batch.select(*RUN_LINES.names), arrived, batch_id)
+        rows = read_batches(spark, arrived, RUN_LINES)
+        unknown = rows.join(sizes, "shard_id", "left_anti").select("shard_id").first()
+        if unknown is not None:
+            raise ValueError(f"no size for shard {unknown['shard_id']}")
+        runs = finished_runs(rows)
+        if missing_shards(runs, sizes).isEmpty():
+            write_batch(merge_gtfs(current_lines(rows, runs), sizes), published, batch_id)
 
     return start(stream, handle, checkpoint, available_now)
 
@@ -57,3 +75,12 @@ def start_gtf_merge(
 def read_published(spark: SparkSession, published: str) -> DataFrame:
     """The newest published merge; empty while some shard is still missing."""
     return latest_batch(spark, published, GTF_LINES)
+
+
+# Reference SQL (DuckDB): the merge over the lines of each shard's newest finished run.
+RUN_MERGE_SQL = GTF_MERGE_SQL.replace(
+    "gtf_lines",
+    """(SELECT DISTINCT shard_id, line_no, line FROM run_lines
+        JOIN (SELECT shard_id, max(run_no) AS run_no FROM run_lines WHERE line IS NULL GROUP BY shard_id)
+        USING (shard_id, run_no) WHERE line IS NOT NULL)""",
+)

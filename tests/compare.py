@@ -15,6 +15,7 @@ TABLES = [
     "contigs",
     "regions",
     "gtf_lines",
+    "run_lines",
     "shard_sizes",
     "locus_nodes",
     "locus_links",
@@ -22,6 +23,11 @@ TABLES = [
 ]
 
 
+def data_dir(scale: str = "sf0.001") -> str:
+    """Folder of the test tables at a scale; ``TEST_DATA_DIR`` holds all scales."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duck(folder: str, sql: str) -> pd.DataFrame:
     """Run ``sql`` in DuckDB with every table of ``folder`` as a view under its name."""
     con = duckdb.connect()

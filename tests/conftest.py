@@ -2,24 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 
-from compare import assert_same_rows, duck, rows_of
+from compare import data_dir
 from locusframe.session import build_session
 
-__all__ = ["assert_same_rows", "duck", "rows_of"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(scale: str = "sf0.001") -> str:
-    return os.path.join(data_root(), scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -40,6 +29,4 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(data_root(), "odd")
-
-
+    return data_dir("odd")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from compare import assert_same_rows, data_dir, duck
 from locusframe.operators import expression as E
 from locusframe.operators import graph as G
 from locusframe.operators import intervals as I
@@ -92,8 +92,6 @@ GRAPH = [
 @pytest.mark.parametrize("job,sql", FAST, ids=[j.__name__ for j, _ in FAST])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_fast_job_matches_sql(spark, job, sql, folder):
-    from conftest import data_dir
-
     d = data_dir(folder)
     assert_same_rows(job(spark, d), duck(d, sql))
 
@@ -101,7 +99,5 @@ def test_fast_job_matches_sql(spark, job, sql, folder):
 @pytest.mark.parametrize("job,sql", GRAPH, ids=[j.__name__ for j, _ in GRAPH])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_graph_job_matches_sql(spark, job, sql, folder):
-    from conftest import data_dir
-
     d = data_dir(folder)
     assert_same_rows(job(spark, d), duck(d, sql))
