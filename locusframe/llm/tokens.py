@@ -28,20 +28,17 @@ def _tokenizer(path: str):
 
 
 class _Pieces(dict):
-    """What the tokenizer makes of each piece; ``value`` turns an encoding into what is kept."""
+    """What the tokenizer makes of each piece; ``encode`` turns new pieces into what is kept."""
 
-    def __init__(self, path: str, value):
-        self.tokenizer, self.value = _tokenizer(path), value
+    def __init__(self, encode):
+        self.encode = encode
 
     def learn(self, pieces: list) -> dict:
         """Encode what is new in one batch; returns where to look all of them up."""
         if len(self) > REMEMBERED:
             self.clear()
         new = list({p for p in pieces if p not in self})
-        encoded = self.tokenizer.encode_batch_fast(
-            [p.decode() if isinstance(p, bytes) else p for p in new], add_special_tokens=False
-        )
-        found = {p: self.value(e) for p, e in zip(new, encoded)}
+        found = dict(zip(new, self.encode(new)))
         long = {p: v for p, v in found.items() if len(p) > _LONG}
         self.update((p, v) for p, v in found.items() if p not in long)
         return _Both(self, long) if long else self
@@ -65,7 +62,8 @@ class TokenCounter:
     """Counts the tokens of texts for a byte-level vocabulary that keeps white space."""
 
     def __init__(self, path: str):
-        self.pieces = _Pieces(path, len)
+        self.tokenizer = _tokenizer(path)
+        self.pieces = _Pieces(lambda new: map(len, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)))
 
     def count(self, texts: list[str]) -> list[int]:
         cut = []
@@ -76,11 +74,37 @@ class TokenCounter:
         return [sum(map(known.__getitem__, pieces)) for pieces in cut]
 
 
+#: A control character as a word of its own marks where a piece ends, so that
+#: many pieces go to the tokenizer as one text.
+_MARK = "\x01"
+_TOGETHER = 200
+
+
 class TokenEncoder:
     """Token ids of texts for a vocabulary that drops white space, as little-endian 32-bit numbers."""
 
     def __init__(self, path: str):
-        self.pieces = _Pieces(path, lambda encoding: np.array(encoding.ids, "<u4").tobytes())
+        self.tokenizer = _tokenizer(path)
+        [self.mark] = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self.pieces = _Pieces(self._encode)
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode(self, new: list[bytes]) -> list[bytes]:
+        pieces = [p.decode() for p in new]
+        alone = [i for i, p in enumerate(pieces) if _MARK in p]
+        others = [i for i, p in enumerate(pieces) if _MARK not in p]
+        out = [b""] * len(pieces)
+        for i, ids in zip(alone, self._ids([pieces[i] for i in alone])):
+            out[i] = ids.tobytes()
+        groups = [others[at : at + _TOGETHER] for at in range(0, len(others), _TOGETHER)]
+        for group, ids in zip(groups, self._ids(["".join(f"{pieces[i]} {_MARK} " for i in g) for g in groups])):
+            raw, start = ids.tobytes(), 0
+            for i, end in zip(group, np.flatnonzero(ids == self.mark).tolist()):
+                out[i] = raw[4 * start : 4 * end]
+                start = end + 1
+        return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [text.encode().split() for text in texts]  # at ASCII white space
