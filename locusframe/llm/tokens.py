@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 
@@ -33,11 +34,11 @@ class _Pieces(dict):
     def __init__(self, encode):
         self.encode = encode
 
-    def learn(self, pieces: list) -> dict:
+    def learn(self, texts: list[list]) -> dict:
         """Encode what is new in one batch; returns where to look all of them up."""
         if len(self) > REMEMBERED:
             self.clear()
-        new = list({p for p in pieces if p not in self})
+        new = list(filterfalse(self.__contains__, set().union(*texts)))
         found = dict(zip(new, self.encode(new)))
         long = {p: v for p, v in found.items() if len(p) > _LONG}
         self.update((p, v) for p, v in found.items() if p not in long)
@@ -70,7 +71,7 @@ class TokenCounter:
         for text in texts:
             first, *rest = _SPACE.split(text)
             cut.append([first, *map(" ".__add__, rest)])
-        known = self.pieces.learn([p for pieces in cut for p in pieces])
+        known = self.pieces.learn(cut)
         return [sum(map(known.__getitem__, pieces)) for pieces in cut]
 
 
@@ -80,6 +81,18 @@ _MARK = "\x01"
 _TOGETHER = 200
 
 
+#: Bytes with which a special string or a combining accent starts.
+_CASE_MATTERS = re.compile(rb"<\||[\xcc\xcd]")
+
+
+def _plain(text: bytes) -> bytes:
+    """The text with A-Z in lower case, as the tokenizer reads it, so that fewer pieces differ.
+
+    Special strings depend on case, and so do letters that an accent follows.
+    """
+    return text if _CASE_MATTERS.search(text) else text.lower()
+
+
 class TokenEncoder:
     """Token ids of texts for a vocabulary that drops white space, as little-endian 32-bit numbers."""
 
@@ -107,8 +120,8 @@ class TokenEncoder:
         return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [text.encode().split() for text in texts]  # at ASCII white space
-        known = self.pieces.learn([p for pieces in cut for p in pieces])
+        cut = [_plain(text.encode()).split() for text in texts]  # at ASCII white space
+        known = self.pieces.learn(cut)
         return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
 
 
