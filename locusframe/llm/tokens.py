@@ -13,6 +13,8 @@ from functools import lru_cache
 from itertools import filterfalse
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Distinct pieces that a worker remembers before it starts afresh.
 REMEMBERED = 400_000
@@ -79,6 +81,11 @@ class TokenCounter:
 #: many pieces go to the tokenizer as one text.
 _MARK = "\x01"
 _TOGETHER = 200
+#: Ends the last token of each word in the vocabulary.
+_WORD_END = "</w>"
+#: After an ASCII letter or digit these start a token, so a word and what follows it are
+#: encoded apart.  Apostrophes and the signs of special strings are not among them.
+_PUNCTUATION = b"!\"#$%&()*+,-./:;=?@[]^_`{}~"
 
 
 #: Bytes with which a special string or a combining accent starts.
@@ -99,30 +106,59 @@ class TokenEncoder:
     def __init__(self, path: str):
         self.tokenizer = _tokenizer(path)
         [self.mark] = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
         self.pieces = _Pieces(self._encode)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode(self, new: list[bytes]) -> list[bytes]:
-        pieces = [p.decode() for p in new]
-        alone = [i for i, p in enumerate(pieces) if _MARK in p]
-        others = [i for i, p in enumerate(pieces) if _MARK not in p]
-        out = [b""] * len(pieces)
-        for i, ids in zip(alone, self._ids([pieces[i] for i in alone])):
-            out[i] = ids.tobytes()
+    def _marked(self, parts: list[str]) -> dict[str, bytes]:
+        """Ids of any parts, with a mark after each."""
+        alone = [p for p in parts if _MARK in p]
+        out = {p: ids.tobytes() for p, ids in zip(alone, self._ids(alone))}
+        others = [p for p in parts if _MARK not in p]
         groups = [others[at : at + _TOGETHER] for at in range(0, len(others), _TOGETHER)]
-        for group, ids in zip(groups, self._ids(["".join(f"{pieces[i]} {_MARK} " for i in g) for g in groups])):
+        for group, ids in zip(groups, self._ids(["".join(f"{p} {_MARK} " for p in g) for g in groups])):
             raw, start = ids.tobytes(), 0
-            for i, end in zip(group, np.flatnonzero(ids == self.mark).tolist()):
-                out[i] = raw[4 * start : 4 * end]
+            for part, end in zip(group, np.flatnonzero(ids == self.mark).tolist()):
+                out[part] = raw[4 * start : 4 * end]
                 start = end + 1
         return out
 
+    def _words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words made of letters only: the vocabulary itself tells where such a word ends."""
+        out = {}
+        groups = [words[at : at + _TOGETHER] for at in range(0, len(words), _TOGETHER)]
+        for group, ids in zip(groups, self._ids([" ".join(g) for g in groups])):
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+            if len(ends) != len(group):  # lower case or another Unicode version made a sign of a letter
+                out |= self._marked(group)
+                continue
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(group, ends):
+                out[word] = raw[4 * start : 4 * end]
+                start = end
+        return out
+
+    def _encode(self, new: list[bytes]) -> list[bytes]:
+        words = [p.rstrip(_PUNCTUATION) for p in new]
+        words = [w if w[-1:].isalnum() else p for w, p in zip(words, new)]  # signs side by side can be one token
+        signs = [p[len(w) :] for w, p in zip(words, new)]
+        parts = list(map(bytes.decode, {*words, *signs}))
+        ids = self._words(list(filter(str.isalpha, parts))) | self._marked(list(filterfalse(str.isalpha, parts)))
+        found = dict(zip(map(str.encode, ids), ids.values()))
+        return [found[w] + found[s] if s else found[w] for w, s in zip(words, signs)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [_plain(text.encode()).split() for text in texts]  # at ASCII white space
-        known = self.pieces.learn(cut)
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
+        plain = pa.array([_plain(t.encode()) for t in texts], pa.binary()).cast(pa.string())
+        cut = pc.ascii_split_whitespace(plain)
+        coded = cut.values.dictionary_encode()
+        pieces = coded.dictionary.cast(pa.binary()).to_pylist()
+        known = self.pieces.learn([pieces])
+        ids = pa.array(map(known.__getitem__, pieces), pa.binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(cut.offsets, ids), b"").to_pylist()
 
 
 @lru_cache(maxsize=4)
