@@ -2,11 +2,12 @@
 
 Input is the table of per-shard SAM lines made by
 :func:`locusframe.sources.sam_text.shard_sam_lines`: partition ``i`` holds
-shard ``i``, header first, records in coordinate order.  Each task streams
-its shard's lines to a file in a task-private folder (under the executor's
-Spark local directory, removed when the task ends), runs the command with
-that file as standard input and turns every line the command prints into a
-row ``(shard_id, line_no, line)``, numbered from 1 in output order.
+shard ``i``, header first, records in coordinate order.  Each task writes
+its shard's lines to the command's standard input as they arrive, while it
+turns every line the command prints into a row ``(shard_id, line_no, line)``,
+numbered from 1 in output order.  The shard is neither held in memory nor
+copied to disk.  The command starts in an empty folder of its own, which is
+removed when it ends.
 
 The command runs through ``/bin/sh``.  ``{shard}`` in it is replaced by the
 shard id, so outputs that number genes from 1 in every shard can still be
@@ -16,16 +17,17 @@ must be safe to run twice.  Shards with a header but no record are skipped,
 as an assembler has nothing to assemble there.
 
 Only this step runs Python on the executors, once per shard; the lines pass
-through Arrow batches and a file, never a Python list of the whole shard.
+through Arrow batches, never a Python list of the whole shard.
 """
 
 from __future__ import annotations
 
-import os
-import shutil
 import subprocess
 import tempfile
+import threading
 from collections.abc import Iterator
+from itertools import chain
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -60,20 +62,51 @@ def _emit(shard: int, lines: list[str], first_no: int) -> pa.RecordBatch:
     )
 
 
-def _run_one(command: str, shard: int, sam_path: str, workdir: str) -> Iterator[pa.RecordBatch]:
-    err_path = os.path.join(workdir, "stderr.txt")
-    with open(sam_path, "rb") as stdin, open(err_path, "wb") as stderr:
+class _Lines:
+    """The lines of a partition as ``(shard, line)``, with a look at the next one."""
+
+    def __init__(self, batches: Iterator[pa.RecordBatch]):
+        self.rows = (
+            row for b in batches for row in zip(b.column("shard_id").to_pylist(), b.column("line").to_pylist())
+        )
+        self.next = next(self.rows, None)
+
+    def of_shard(self, shard: int) -> Iterator[str]:
+        while self.next is not None and self.next[0] == shard:
+            line = self.next[1]
+            self.next = next(self.rows, None)
+            yield line
+
+
+def _feed(stdin: IO[bytes], lines: Iterator[str], failed: list[BaseException]) -> None:
+    """Write all lines to the command; one that stops reading early still gets its shard skipped."""
+    try:
+        try:
+            with stdin:
+                for line in lines:
+                    stdin.write(line.encode() + b"\n")
+        except BrokenPipeError:
+            for _ in lines:
+                pass
+    except BaseException as error:  # raised again by the task's own thread
+        failed.append(error)
+
+
+def _run_one(command: str, shard: int, lines: Iterator[str]) -> Iterator[pa.RecordBatch]:
+    with tempfile.TemporaryFile() as stderr, tempfile.TemporaryDirectory(prefix="locusframe-pipe-") as workdir:
         proc = subprocess.Popen(
             command.replace("{shard}", str(shard)),
             shell=True,
-            stdin=stdin,
+            stdin=subprocess.PIPE,
             stdout=subprocess.PIPE,
             stderr=stderr,
             cwd=workdir,
         )
+        failed: list[BaseException] = []
+        feeder = threading.Thread(target=_feed, args=(proc.stdin, lines, failed), daemon=True)
+        feeder.start()
         line_no = 1
         pending: list[str] = []
-        assert proc.stdout is not None
         for raw in proc.stdout:
             pending.append(raw.decode("utf-8", errors="replace").rstrip("\r\n"))
             if len(pending) >= BATCH_ROWS:
@@ -81,62 +114,29 @@ def _run_one(command: str, shard: int, sam_path: str, workdir: str) -> Iterator[
                 line_no += len(pending)
                 pending = []
         status = proc.wait()
-    if status != 0:
-        with open(err_path, "rb") as f:
-            tail = f.read()[-STDERR_TAIL:].decode("utf-8", errors="replace")
-        raise CommandFailed(f"command failed on shard {shard} with status {status}: {tail}")
+        feeder.join()
+        if failed:
+            raise failed[0]
+        if status != 0:
+            stderr.seek(0)
+            tail = stderr.read()[-STDERR_TAIL:].decode("utf-8", errors="replace")
+            raise CommandFailed(f"command failed on shard {shard} with status {status}: {tail}")
     if pending:
         yield _emit(shard, pending, line_no)
 
 
-def _task_scratch() -> str:
-    """A new folder for this task's files, in the executor's Spark local directory when known."""
-    local_dirs = [d for d in os.environ.get("SPARK_LOCAL_DIRS", "").split(",") if d and os.path.isdir(d)]
-    return tempfile.mkdtemp(prefix="locusframe-pipe-", dir=local_dirs[0] if local_dirs else None)
-
-
 def _pipe_partition(command: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        root = _task_scratch()
-        try:
-            current: int | None = None
-            handle = None
-            n_records = 0
-            done: list[tuple[int, str, int]] = []
-
-            def close() -> None:
-                if handle is not None:
-                    handle.close()
-                    done.append((current, handle.name, n_records))
-
-            for batch in batches:
-                shards = batch.column("shard_id").to_pylist()
-                lines = batch.column("line").to_pylist()
-                for shard, line in zip(shards, lines):
-                    if shard != current:
-                        close()
-                        current = shard
-                        handle = open(os.path.join(root, f"shard-{shard}.sam"), "w", encoding="utf-8")
-                        n_records = 0
-                    handle.write(line)
-                    handle.write("\n")
-                    if not line.startswith("@"):
-                        n_records += 1
-                # Run finished shards before reading on, so files do not pile up.
-                for shard, path, count in done:
-                    if count > 0:
-                        workdir = tempfile.mkdtemp(prefix=f"shard-{shard}-", dir=root)
-                        yield from _run_one(command, int(shard), path, workdir)
-                    os.remove(path)
-                done.clear()
-            close()
-            for shard, path, count in done:
-                if count > 0:
-                    workdir = tempfile.mkdtemp(prefix=f"shard-{shard}-", dir=root)
-                    yield from _run_one(command, int(shard), path, workdir)
-                os.remove(path)
-        finally:
-            shutil.rmtree(root, ignore_errors=True)
+        rows = _Lines(batches)
+        while rows.next is not None:
+            shard = rows.next[0]
+            lines = rows.of_shard(shard)
+            header = []
+            for line in lines:
+                header.append(line)
+                if not line.startswith("@"):
+                    yield from _run_one(command, int(shard), chain(header, lines))
+                    break
 
     return run
 

@@ -82,6 +82,16 @@ def locus_edges(tagged: DataFrame, bucket_size: int = EDGE_BUCKET) -> DataFrame:
     return pairs.select(F.least("_x", "_y").alias("src"), F.greatest("_x", "_y").alias("dst")).distinct()
 
 
+def _one_per_key(rows: DataFrame) -> DataFrame:
+    """Let a join shuffle these narrow rows anew, one for each key.
+
+    Straight behind an aggregate they would be joined where they are, and
+    adaptive execution then leaves a hub's rows on the other side in one task.
+    Coalescing forgets the layout, so both sides are plain shuffles, which it splits.
+    """
+    return rows.coalesce(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def star_edges(tagged: DataFrame) -> DataFrame:
     """Link each locus of a multi-mapped name to that name's least locus.
 
@@ -89,7 +99,7 @@ def star_edges(tagged: DataFrame) -> DataFrame:
     partial aggregate, so a name with very many rows costs no single task.
     """
     members = multimapped_memberships(tagged)
-    least = members.groupBy("qname").agg(F.min("locus_id").alias("dst"))
+    least = _one_per_key(members.groupBy("qname").agg(F.min("locus_id").alias("dst")))
     return (
         members.join(least, "qname")
         .filter(F.col("locus_id") != F.col("dst"))
@@ -122,7 +132,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
     return (
         both.filter(F.col("v") > F.col("u"))
-        .join(least, "u")
+        .join(_one_per_key(least), "u")
         .select(F.col("v").alias("u"), F.col("m").alias("v"))
         .distinct()
     )
@@ -131,7 +141,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     least = e.groupBy("u").agg(F.min("v").alias("m"))
     leaves = (
-        e.join(least, "u")
+        e.join(_one_per_key(least), "u")
         .filter(F.col("v") != F.col("m"))
         .select(F.col("v").alias("u"), F.col("m").alias("v"))
     )
@@ -190,9 +200,9 @@ def component_size_histogram(components: DataFrame) -> DataFrame:
     )
 
 
-# Components with at most this many loci get their depth from one breadth-first
+# Components with at most this many edges get their depth from one breadth-first
 # search inside a single task; larger ones are searched in distributed rounds.
-LOCAL_DEPTH_LIMIT = 200_000
+LOCAL_DEPTH_LIMIT = 1_000_000
 # Frontier rounds between lineage cuts of the collected depths.
 _DEPTH_FOLD_EVERY = 16
 
@@ -264,7 +274,7 @@ def component_depth(
     """Greatest hop distance from each component's least locus, for components of two or more.
 
     ``components(locus_id, component_id)`` with ``component_id`` the least
-    locus id.  Each component with at most ``local_limit`` loci is searched
+    locus id.  Each component with at most ``local_limit`` edges is searched
     whole in one task (its edges grouped by component, ``applyInPandas``);
     bigger components, which may hold a large share of the graph, are
     searched by distributed frontier rounds, whose number is the depth of the
@@ -274,19 +284,19 @@ def component_depth(
     sizes = components.groupBy("component_id").agg(F.count(F.lit(1)).alias("n_loci"))
     multi = sizes.filter(F.col("n_loci") >= 2)
     owner = components.select(F.col("locus_id").alias("u"), "component_id")
-    labelled = cut_lineage(both.join(owner, "u").join(multi, "component_id"))
+    labelled = cut_lineage(both.join(owner, "u").select("component_id", "u", "v"))
+    n_edges = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("n_edges"))
+    big_roots = cut_lineage(n_edges.filter(F.col("n_edges") > int(local_limit)).select("component_id"))
 
-    small = labelled.filter(F.col("n_loci") <= F.lit(int(local_limit))).select("component_id", "u", "v")
     ship_package(components.sparkSession)
-    local = small.groupBy("component_id").applyInPandas(
+    local = labelled.join(big_roots, "component_id", "left_anti").groupBy("component_id").applyInPandas(
         _search_one_component, "component_id bigint, depth bigint"
     )
 
-    big_edges = labelled.filter(F.col("n_loci") > F.lit(int(local_limit)))
+    big_edges = labelled.join(big_roots, "component_id", "left_semi")
     adjacency = cut_lineage(
         big_edges.select("u", "v").unionByName(big_edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     )
-    big_roots = multi.filter(F.col("n_loci") > F.lit(int(local_limit))).select("component_id")
     distributed = _frontier_depths(big_roots, adjacency).select(F.col("root").alias("component_id"), "depth")
 
     depths = local.unionByName(distributed)

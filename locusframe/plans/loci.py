@@ -8,7 +8,7 @@ from locusframe.operators import graph as G
 from locusframe.operators import loci as L
 from locusframe.operators import quantify as Q
 from locusframe.operators.end_to_end import run_pipeline
-from locusframe.operators.pipeline import label_reads, locus_graph, multimapped_tagged
+from locusframe.operators.pipeline import component_weights, label_reads, locus_graph, multimapped_tagged
 from locusframe.operators.sharding import shard_layout
 from locusframe.plans.common import HEAD, MAX_GAP, NUM_SHARDS, output_folder, table
 from locusframe.session import cut_lineage
@@ -74,8 +74,8 @@ def locus_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def component_weight_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary alignments and loci per locus component."""
     alignments, contigs = _inputs(spark, data_dir)
-    run = label_reads(alignments, contigs, MAX_GAP, NUM_SHARDS, HEAD)
-    return run.weights.select("component_id", "weight", "n_loci")
+    _, _, loci, edges = locus_graph(alignments, contigs, MAX_GAP)
+    return component_weights(G.connected_components(loci, edges), loci)
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def sharded_sam_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """One coordinate-sorted SAM file per shard, header included; returns the lines."""
     alignments, contigs = _inputs(spark, data_dir)
     run = label_reads(alignments, contigs, MAX_GAP, NUM_SHARDS, HEAD)
-    lines = shard_sam_lines(run.labelled, contigs, NUM_SHARDS)
+    lines = cut_lineage(shard_sam_lines(run.labelled, contigs, NUM_SHARDS))
     folder = output_folder(spark, "sharded_sam_export")
     write_shard_sam(lines, folder)
     return lines
