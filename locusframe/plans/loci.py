@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from locusframe.operators import coverage as V
 from locusframe.operators import graph as G
 from locusframe.operators import loci as L
 from locusframe.operators import quantify as Q
@@ -93,6 +94,20 @@ def label_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def split_pair_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of loci that hold the two mates of a read, and whether sharding separates them."""
+    alignments, contigs = _inputs(spark, data_dir)
+    run = label_reads(alignments, contigs, MAX_GAP, NUM_SHARDS, HEAD)
+    return V.split_pairs(run.labelled, run.labels)
+
+
+def locus_coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read depth of every locus in windows of 1000 bases."""
+    alignments, contigs = _inputs(spark, data_dir)
+    position_map, loci = L.position_loci(alignments, contigs, MAX_GAP)
+    return V.coverage_profile(L.mapped_alignments(alignments), cut_lineage(loci), position_map, window=1000)
+
+
 def alignment_shard_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary mapped alignments per shard."""
     alignments, contigs = _inputs(spark, data_dir)

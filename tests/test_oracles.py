@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, data_dir, duck
+from locusframe.operators import coverage as V
 from locusframe.operators import expression as E
 from locusframe.operators import graph as G
 from locusframe.operators import intervals as I
@@ -81,6 +82,8 @@ GRAPH = [
     (pl.component_weight_totals, P.COMPONENT_WEIGHT_TOTALS_SQL),
     (pl.shard_assignment, P.SHARD_ASSIGNMENT_SQL),
     (pl.label_alignments, P.LABEL_ALIGNMENTS_SQL),
+    (pl.split_pair_report, V.SPLIT_PAIRS_SQL),
+    (pl.locus_coverage_profile, V.COVERAGE_PROFILE_SQL),
     (pl.alignment_shard_sizes, P.ALIGNMENT_SHARD_SIZES_SQL),
     (pl.shard_partitioning, P.SHARD_PARTITIONING_SQL),
     (pl.sharded_sam_export, P.SHARDED_SAM_EXPORT_SQL),
