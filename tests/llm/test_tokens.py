@@ -11,6 +11,7 @@ from locusframe.llm.tokens import vocabulary_path
 TEXTS = [
     "Plain words, it's 2 o'clock.", "", None, "  two  spaces \n\n and\tlines   odd blank ", "x" * 5000, "end<|endoftext|>here <|endoftext|> x",
     "É́é ΑΣ ß " * 50, "word " * 9000, "\x1c a\x85b \x1f", "日本語 текст 12345", "same", "same", "J\u030c and LOUD Words", "<|ENDOFTEXT|> <|endoftext|> Up", "a \x01 b\x01 \x01c \u0301x",
+    "\u0958, \u0130. it's... (ab!!) 10,000.5% x',y; <|endoftext|>. \u00e9, end.",
 ]  # made up for the test
 
 
