@@ -43,6 +43,8 @@ LABEL_ACCURACY = 0.98
 BEGINNINGS = (4, 5, 6)
 PATTERNS = ("#shouting", "#exclaiming", "#symbols")
 _STRIP = string.punctuation + "¡¿«»„“”‘’…"
+_ASCII = bytes(range(128))
+_NO_CAPITALS = bytes(b for b in range(256) if not 65 <= b <= 90)
 
 
 def _words(text: str) -> set[str]:
@@ -53,10 +55,16 @@ def _signs_of(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in BEGINNINGS if len(word) > n)]
 
 
+def _capitals(text: str) -> int:
+    """Number of capital letters, of which those outside ASCII are looked at one by one."""
+    data = text.encode()
+    return len(data.translate(None, _NO_CAPITALS)) + sum(map(str.isupper, data.translate(None, _ASCII).decode()))
+
+
 def _patterns(text: str) -> list[str]:
     size = max(1, len(text))
     found = (
-        2 * sum(map(str.isupper, text[:: max(1, size // 500)])) * max(1, size // 500) > size,
+        2 * _capitals(text) > size,
         text.count("!") * 40 > size,
         sum(map(text.count, "#$%&*@")) * 40 > size,
     )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from locusframe.llm.context_mixing import score_texts
-from locusframe.llm.toxicity import learn_toxicity, score_toxicity
+from locusframe.llm.toxicity import learn_toxicity, score_toxicity, signs
 
 
 def test_toxic_words_are_learned(spark):
@@ -29,6 +29,13 @@ def test_toxic_words_are_learned(spark):
     assert all(r.score < 0.5 for r in score_toxicity(docs, nothing).collect())
 
 
+def test_shouting_counts_every_letter():
+    # Made-up text whose capitals come back at even distances.
+    assert "#shouting" not in signs("Abb" * 500)
+    assert "#shouting" in signs("aBB" * 500)
+    assert "#shouting" in signs("éÀÉ" * 500)
+
+
 def test_text_scores(spark):
     chance = random.Random(4)
     tongues = [["the", "Cat", "sat", "on", "mats"], ["der", "Hund", "liegt", "im", "Garten"]]
