@@ -55,6 +55,26 @@ def test_text_scores(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def scores_of(spark, training, texts):
+    rows = [(i, t, True) for i, t in enumerate(training)] + [(-1 - i, t, False) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    found = {r.doc_id: r.score for r in score_texts(docs, learn=F.col("learn")).collect()}
+    return [found[-1 - i] for i in range(len(texts))]
+
+
+def test_each_context_keeps_its_counts(spark, monkeypatch):
+    # Made-up words; each first one has a follower of its own.
+    chance = random.Random(5)
+    pairs = [(f"{chance.randrange(1 << 40):x}", f"{chance.randrange(1 << 40):x}") for _ in range(3000)]
+    training = [" ".join(f"{a} {b}" for a, b in chance.sample(pairs, 100)) for _ in range(200)]
+    right = [f"{a} {b}" for a, b in pairs[:300]]
+    wrong = [f"{a} {b}" for (a, _), (_, b) in zip(pairs[:300], pairs[1:301])]
+    for held in (1 << 18, 500):
+        monkeypatch.setattr("locusframe.llm.context_mixing.FREQUENT", held)
+        got = scores_of(spark, training, right + wrong)
+        assert sum(r > w for r, w in zip(got[:300], got[300:])) >= 297
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     [row] = score_texts(docs, learn=F.lit(False)).collect()
