@@ -75,6 +75,13 @@ def test_each_context_keeps_its_counts(spark, monkeypatch):
         assert sum(r > w for r, w in zip(got[:300], got[300:])) >= 297
 
 
+def test_context_tells_words_of_one_group_apart(spark):
+    # Made-up words that begin alike.
+    training = ["left beginning1", "right beginning2"] * 100
+    right, wrong = scores_of(spark, training, ["left beginning1", "left beginning2"])
+    assert right > wrong + 1
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     [row] = score_texts(docs, learn=F.lit(False)).collect()
