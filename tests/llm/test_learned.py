@@ -82,6 +82,17 @@ def test_context_tells_words_of_one_group_apart(spark):
     assert right > wrong + 1
 
 
+def test_short_texts_are_learned_from_as_they_are_read(spark):
+    # Made-up words, all equally frequent and in any order.
+    chance = random.Random(6)
+    words = [f"{chance.randrange(1 << 40):x}" for _ in range(400)]
+    training = [" ".join(chance.sample(words, 400)) for _ in range(20)]
+    repeated = [" ".join(words[i : i + 2] * 20) for i in range(20)]
+    mixed = [" ".join(chance.sample(words, 40)) for _ in range(20)]
+    got = scores_of(spark, training, repeated + mixed)
+    assert sum(got[:20]) > sum(got[20:])
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     [row] = score_texts(docs, learn=F.lit(False)).collect()
