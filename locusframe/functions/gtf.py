@@ -72,20 +72,18 @@ def tpm(line: Column | str = "line") -> Column:
 
 
 def format_six(value: Column) -> Column:
-    """Fixed notation with six decimals, rounding half to even (0.0078125 -> 0.007812)."""
-    return F.format_string("%.6f", F.bround(value, 6))
+    """Fixed notation with six decimals, rounding half to even (0.0078125 -> 0.007812); null stays null."""
+    return F.when(value.isNotNull(), F.format_string("%.6f", F.bround(value, 6)))
 
 
 def replace_attribute(line: Column, key: str, value: Column) -> Column:
-    """Put ``value`` (already text) into the quotes of the ``key`` attribute.
+    """Put ``value`` (already text) into the quotes of the ``key`` attribute and leave the rest as it is.
 
     Lines without the attribute, or with a null value, are returned unchanged.
     """
-    pattern = attribute_pattern(key)
-    replacement = F.concat(F.lit("$1" + key + ' "'), value, F.lit('"'))
-    return F.when(value.isNotNull() & line.rlike(pattern), F.regexp_replace(line, F.lit(pattern), replacement)).otherwise(
-        line
-    )
+    pattern = rf'((?:^|[\s;]){key}\s+")[^"]*"'
+    replaced = F.regexp_replace(line, F.lit(pattern), F.concat(F.lit("$1"), value, F.lit('"')))
+    return F.when(value.isNotNull(), replaced).otherwise(line)
 
 
 def rewrite_expression(line: Column | str, new_fpkm: Column, new_tpm: Column) -> Column:
