@@ -241,19 +241,19 @@ _FPKM_SQL = (
     "THEN CAST(regexp_extract(line, '(^|[\\s;])FPKM\\s+\"([^\"]*)\"', 2) AS DOUBLE) END"
 )
 _TPM_SQL = _FPKM_SQL.replace("FPKM", "TPM")
-_CONTENT_SQL = "trim(line, ' \t\r\n\x0b\x0c') <> '' AND NOT starts_with(line, '#')"
+CONTENT_SQL = "trim(line, ' \t\r\n\x0b\x0c') <> '' AND NOT starts_with(line, '#')"
 
 EXPRESSION_EXTRACT_SQL = f"""
 SELECT shard_id, line_no,
-       CASE WHEN {_CONTENT_SQL} THEN {_FPKM_SQL} END AS fpkm,
-       CASE WHEN {_CONTENT_SQL} THEN {_TPM_SQL} END AS tpm
+       CASE WHEN {CONTENT_SQL} THEN {_FPKM_SQL} END AS fpkm,
+       CASE WHEN {CONTENT_SQL} THEN {_TPM_SQL} END AS tpm
 FROM gtf_lines
 """
 
-GTF_COMMENT_DROP_SQL = f"SELECT shard_id, line_no, line FROM gtf_lines WHERE {_CONTENT_SQL}"
+GTF_COMMENT_DROP_SQL = f"SELECT shard_id, line_no, line FROM gtf_lines WHERE {CONTENT_SQL}"
 
 SHARD_EXPRESSION_MASS_SQL = f"""
-WITH c AS (SELECT shard_id, {_FPKM_SQL} AS fpkm FROM gtf_lines WHERE {_CONTENT_SQL}),
+WITH c AS (SELECT shard_id, {_FPKM_SQL} AS fpkm FROM gtf_lines WHERE {CONTENT_SQL}),
 f AS (SELECT shard_id, sum(fpkm) AS s FROM c GROUP BY shard_id),
 m AS (SELECT z.shard_id, z.size, coalesce(f.s, 0.0) AS fpkm_sum, z.size * coalesce(f.s, 0.0) AS mass
       FROM shard_sizes z LEFT JOIN f ON f.shard_id = z.shard_id)
@@ -264,7 +264,7 @@ FROM m
 
 EXPRESSION_RESCALE_SQL = f"""
 WITH mass AS ({SHARD_EXPRESSION_MASS_SQL}),
-c AS (SELECT shard_id, line_no, {_FPKM_SQL} AS fpkm, {_TPM_SQL} AS tpm FROM gtf_lines WHERE {_CONTENT_SQL}),
+c AS (SELECT shard_id, line_no, {_FPKM_SQL} AS fpkm, {_TPM_SQL} AS tpm FROM gtf_lines WHERE {CONTENT_SQL}),
 n AS (SELECT sum(size) AS total FROM shard_sizes)
 SELECT c.shard_id, c.line_no,
        CASE WHEN c.fpkm IS NULL THEN NULL WHEN n.total = 0 THEN 0.0 ELSE c.fpkm * m.size / n.total END AS fpkm_new,
@@ -281,7 +281,7 @@ FROM gtf_lines g JOIN shard_sizes s ON s.shard_id = g.shard_id
 TRANSCRIPT_EXPRESSION_SQL = f"""
 WITH r AS ({EXPRESSION_RESCALE_SQL.replace("WHERE c.fpkm IS NOT NULL OR c.tpm IS NOT NULL", "")}),
 t AS (SELECT shard_id, line_no, line FROM gtf_lines
-      WHERE {_CONTENT_SQL} AND NOT starts_with(trim(line, ' \t\r\n\x0b\x0c'), '#')
+      WHERE {CONTENT_SQL} AND NOT starts_with(trim(line, ' \t\r\n\x0b\x0c'), '#')
         AND split_part(trim(line, ' \t\r\n\x0b\x0c'), '\t', 3) = 'transcript')
 SELECT t.shard_id, t.line_no,
        CASE WHEN regexp_matches(t.line, '(^|[\\s;])gene_id\\s+"')
@@ -292,7 +292,7 @@ SELECT t.shard_id, t.line_no,
 FROM t JOIN r ON r.shard_id = t.shard_id AND r.line_no = t.line_no
 """
 
-_STRIPPED_SQL = "regexp_replace(line, '^\\s+|\\s+$', '', 'g')"
+STRIPPED_SQL = "regexp_replace(line, '^\\s+|\\s+$', '', 'g')"
 
 
 def _replace_sql(text: str, key: str, value: str) -> str:
@@ -306,7 +306,7 @@ def _replace_sql(text: str, key: str, value: str) -> str:
 
 GTF_MERGE_SQL = f"""
 WITH r AS ({EXPRESSION_RESCALE_SQL.replace("WHERE c.fpkm IS NOT NULL OR c.tpm IS NOT NULL", "")}),
-s AS (SELECT g.shard_id, g.line_no, {_STRIPPED_SQL} AS line, r.fpkm_new, r.tpm_new
+s AS (SELECT g.shard_id, g.line_no, {STRIPPED_SQL} AS line, r.fpkm_new, r.tpm_new
       FROM gtf_lines g JOIN r ON r.shard_id = g.shard_id AND r.line_no = g.line_no),
 f AS (SELECT shard_id, line_no, {_replace_sql("line", "FPKM", "fpkm_new")} AS line, tpm_new FROM s)
 SELECT shard_id, line_no, {_replace_sql("line", "TPM", "tpm_new")} AS line FROM f
@@ -318,7 +318,7 @@ SELECT CAST(row_number() OVER (ORDER BY shard_id, line_no) AS BIGINT) AS ord, li
 
 GTF_SHARD_REPORT_SQL = f"""
 WITH g AS (
-  SELECT shard_id, line, {_STRIPPED_SQL} AS st,
+  SELECT shard_id, line, {STRIPPED_SQL} AS st,
          {_FPKM_SQL} AS fpkm,
          regexp_matches(line, '(^|[\\s;])FPKM\\s+"([^"]*)"') AS has_f,
          regexp_matches(line, '(^|[\\s;])TPM\\s+"([^"]*)"') AS has_t
@@ -338,7 +338,7 @@ FROM shard_sizes s FULL OUTER JOIN a ON a.shard_id = s.shard_id
 """
 
 GTF_PARSE_SQL = f"""
-WITH s AS (SELECT shard_id, line_no, {_STRIPPED_SQL} AS st FROM gtf_lines),
+WITH s AS (SELECT shard_id, line_no, {STRIPPED_SQL} AS st FROM gtf_lines),
 k AS (SELECT *, string_split(st, chr(9)) AS f, regexp_extract(st, '^(?:[^\\t]*\\t){{8}}(.*)$', 1) AS attrs
       FROM s WHERE st <> '' AND NOT starts_with(st, '#'))
 SELECT shard_id, line_no, f[1] AS contig, f[2] AS source, f[3] AS feature,

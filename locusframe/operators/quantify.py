@@ -279,13 +279,13 @@ shape AS (SELECT locus_id, CAST(count(*) AS INTEGER) AS n_exons, CAST(sum(e - s)
 """
 
 
-def _quantify_sql() -> str:
+def quantify_sql() -> str:
     from locusframe.operators.pipeline import PIPELINE_SQL
 
     return PIPELINE_SQL + "," + LOCUS_BLOCKS_SQL
 
 
-LOCUS_EXPRESSION_SQL = _quantify_sql() + """,
+LOCUS_EXPRESSION_SQL = quantify_sql() + """,
 n AS (SELECT count(*) AS n FROM mapped WHERE flag & 2304 = 0),
 f AS (
   SELECT s.locus_id, s.contig, s.locus_start, s.locus_end, coalesce(sh.n_exons, 0) AS n_exons,
@@ -298,7 +298,7 @@ SELECT locus_id, contig, locus_start, locus_end, n_exons, length, n_primary, fpk
 FROM f
 """
 
-LOCUS_QUANTIFICATION_SQL = _quantify_sql() + """,
+LOCUS_QUANTIFICATION_SQL = quantify_sql() + """,
 sizes AS (
   SELECT l.shard_id, count(*) FILTER (WHERE t.flag & 2304 = 0) AS size
   FROM tagged t JOIN labels l USING (locus_id) GROUP BY l.shard_id),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from locusframe.operators import expression as E
+from locusframe.operators import transcripts as T
 from locusframe.operators.quantify import numbered_gtf_lines, write_gtf
 from locusframe.plans.common import output_folder, table
 from locusframe.session import cut_lineage
@@ -68,3 +69,20 @@ def gtf_write(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = cut_lineage(E.merge_gtfs(*_lines(spark, data_dir)))
     write_gtf(merged, output_folder(spark, "gtf_write"), "sample.bam")
     return numbered_gtf_lines(merged)
+
+
+def transcript_read_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many introns of each assembled transcript spliced reads confirm."""
+    return T.read_support(table(spark, data_dir, "gtf_lines"), table(spark, data_dir, "alignments"))
+
+
+def transcript_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct transcripts of all shards under new ids, also written as ``catalog.gtf``."""
+    catalog = cut_lineage(T.transcript_catalog(*_lines(spark, data_dir)))
+    write_gtf(T.catalog_gtf(catalog), output_folder(spark, "transcript_catalog"), "catalog")
+    return catalog
+
+
+def region_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-sample expression of the transcripts in each annotated region."""
+    return T.region_expression(*_lines(spark, data_dir), table(spark, data_dir, "regions"))

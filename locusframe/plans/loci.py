@@ -8,6 +8,7 @@ from locusframe.operators import coverage as V
 from locusframe.operators import graph as G
 from locusframe.operators import loci as L
 from locusframe.operators import quantify as Q
+from locusframe.operators import read_groups as RG
 from locusframe.operators.end_to_end import run_pipeline
 from locusframe.operators.pipeline import component_weights, label_reads, locus_graph, multimapped_tagged
 from locusframe.operators.sharding import shard_layout
@@ -156,3 +157,8 @@ def locus_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_pipeline(alignments, contigs, MAX_GAP, NUM_SHARDS, head=HEAD)
     Q.write_gtf(out.gtf_lines, output_folder(spark, "locus_expression"), "alignments.bam")
     return Q.whole_sample(out.transcripts, out.sizes)
+
+
+def expression_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expression of every locus in every read group."""
+    return RG.expression_matrix(*_inputs(spark, data_dir), MAX_GAP)

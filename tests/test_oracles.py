@@ -14,8 +14,10 @@ from locusframe.operators import loci as L
 from locusframe.operators import ordering as O
 from locusframe.operators import pipeline as P
 from locusframe.operators import quantify as Q
+from locusframe.operators import read_groups as RG
 from locusframe.operators import records as R
 from locusframe.operators import sharding as H
+from locusframe.operators import transcripts as T
 from locusframe.plans import alignments as pa
 from locusframe.plans import expression as pe
 from locusframe.plans import graph as pg
@@ -59,6 +61,8 @@ FAST = [
     (pe.gtf_parse, E.GTF_PARSE_SQL),
     (pe.gtf_shard_report, E.GTF_SHARD_REPORT_SQL),
     (pe.transcript_expression, E.TRANSCRIPT_EXPRESSION_SQL),
+    (pe.transcript_read_support, T.TRANSCRIPT_READ_SUPPORT_SQL),
+    (pe.region_expression, T.REGION_EXPRESSION_SQL),
     (pg.component_ranking, O.COMPONENT_RANKING_SQL),
     (pg.balanced_shards, H.BALANCED_SHARDS_SQL),
     (pg.shard_load_report, H.SHARD_LOAD_REPORT_SQL),
@@ -66,6 +70,7 @@ FAST = [
     (pl.locus_summary, L.LOCUS_SUMMARY_SQL),
     (pl.locus_assignment, L.LOCUS_ASSIGNMENT_SQL),
     (pl.locus_gap_sweep, L.LOCUS_GAP_SWEEP_SQL),
+    (pl.expression_matrix, RG.EXPRESSION_MATRIX_SQL),
     (pl.multimap_locus_sets, P.MULTIMAP_LOCUS_SETS_SQL),
     (pl.locus_edges, P.LOCUS_EDGES_SQL),
     (pl.multimap_hit_histogram, P.MULTIMAP_HIT_HISTOGRAM_SQL),
