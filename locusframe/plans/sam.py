@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from locusframe.functions.text import normalize_delimiters
 from locusframe.plans.common import output_folder, table
+from locusframe.session import cut_lineage
 from locusframe.sources import sam_text as S
+from locusframe.sources.sam_merge import merge_sam_lines, write_sam
 
 
 def sam_text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +41,13 @@ def delimiter_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def sam_line_render(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alignment as one SAM record line."""
     return S.render_sam_lines(table(spark, data_dir, "alignments"))
+
+
+def sam_file_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All files as one coordinate-sorted SAM file; the file and the lines left out are written."""
+    merged, quarantine = merge_sam_lines(table(spark, data_dir, "sam_lines"))
+    folder = output_folder(spark, "sam_file_merge")
+    quarantine.write.parquet(f"{folder}/quarantine")
+    merged = cut_lineage(merged)
+    write_sam(merged, folder, "merged")
+    return merged

@@ -25,6 +25,7 @@ from locusframe.plans import loci as pl
 from locusframe.plans import regions as pr
 from locusframe.plans import sam as ps
 from locusframe.sources import sam_text as S
+from locusframe.sources.sam_merge import SAM_MERGE_SQL
 
 # Row-level and text jobs: cheap, checked on the small folder and the odd one.
 FAST = [
@@ -49,6 +50,7 @@ FAST = [
     (ps.sam_text_ingest, S.SAM_TEXT_INGEST_SQL),
     (ps.sam_quarantine_report, S.SAM_QUARANTINE_REPORT_SQL),
     (ps.sam_header_contigs, S.SAM_HEADER_CONTIGS_SQL),
+    (ps.sam_file_merge, SAM_MERGE_SQL),
     (ps.delimiter_normalize, S.DELIMITER_NORMALIZE_SQL),
     (ps.sam_line_render, S.SAM_LINE_RENDER_SQL),
     (pe.gtf_comment_drop, E.GTF_COMMENT_DROP_SQL),
