@@ -8,8 +8,9 @@ often as it fits, and the rest is drawn: each document gets an exponential key
 and documents are taken by rising key until the source's budget is full.
 
 The draw does not sort a source in one task.  Keys are counted in steps, the
-steps of a source are summed up, and only the documents of the one step in
-which the budget runs out are put in order.
+steps of a source are summed up, and only the keys and sizes of the one step in
+which the budget runs out are put in order, in ranges.  That gives each source the
+last key that it draws, which every document is then held against.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from locusframe.llm.common import WORD, read_table, stored
+from locusframe.operators.ordering import number_rows
 
 #: Steps in which the keys of a source are counted.
 STEPS = 1 << 14
@@ -53,7 +55,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     rows = rows.withColumn("_level", left / (F.sum("_weight").over(everything) - F.coalesce(used, F.lit(0.0))))
     # The level at which sharing stops is that of the first source that it does not fill.
     open_ = F.col("_level") * F.col("_weight") < most * F.col("source_size")
-    rows = rows.withColumn("_stop", F.min(F.when(open_, F.struct(F.col("source_size") / F.col("_weight"), "_level"))).over(everything)["_level"])
+    rows = rows.withColumn("_stop", F.min(F.when(open_, F.struct(F.col("source_size") / F.col("_weight"), "source", "_level"))).over(everything)["_level"])
     target = F.least(most * F.col("source_size"), F.coalesce("_stop", "_level") * F.col("_weight"))
     return rows.select("source", "source_size", target.cast("double").alias("target"))
 
@@ -80,7 +82,7 @@ def mix_sources(
 
     A null source is a source.  Documents without words are taken as often as
     their source is taken whole.  Rows that repeat an id are documents of their
-    own.  The same rows and ``seed`` always give the same mix.
+    own; those that repeat id and text are drawn together.  The same rows and ``seed`` always give the same mix.
     """
     content = F.col(text).cast("string")
     uniform = (F.pmod(F.xxhash64(F.col(doc_id), F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
@@ -90,6 +92,7 @@ def mix_sources(
         F.struct(F.col(source).isNull().alias("none"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("name")).alias("source"),
         word_count(content).alias("size"),
         (-F.log(uniform) / weight).alias("key"),
+        F.xxhash64(F.col(text)).alias("tie"),
     )
     # 1 - exp(-key) rises with the key and is spread over 0 to 1.
     rows = rows.withColumn("step", F.floor((1 - F.exp(-F.col("key"))) * steps).cast("int"))
@@ -101,18 +104,22 @@ def mix_sources(
     running = Window.partitionBy("source").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     ends = counted.withColumn("before", F.coalesce(F.sum("words").over(running), F.lit(0))).join(targets, "source")
     ends = ends.filter((F.col("before") < F.col("budget")) & (F.col("before") + F.col("words") >= F.col("budget")))
-    ends = ends.select("source", F.col("step").alias("last"), "before")
-    plan = stored(targets.join(ends, "source", "left"), "mix-plan")
-
-    joined = rows.join(plan, "source")
-    in_order = Window.partitionBy("source").orderBy("key", F.xxhash64("row." + text)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    at_end = joined.filter(F.col("step") == F.col("last")).withColumn("until", F.col("before") + F.sum("size").over(in_order))
+    ends = ends.select("source", F.col("step").alias("last"), "before", "words", "budget")
+    # Words that all sources before this one have in their last steps; one row for each source.
+    earlier = Window.orderBy("source").rowsBetween(Window.unboundedPreceding, -1)
+    ends = stored(ends.withColumn("others", F.coalesce(F.sum("words").over(earlier), F.lit(0))), "mix-ends")
+
+    at_end = rows.join(ends.select("source", F.col("last").alias("step")), ["source", "step"]).groupBy("source", "key", "tie").agg(F.sum("size").alias("size"))
+    at_end = number_rows(at_end, [F.col("source"), F.col("key"), F.col("tie")], weight="size", running_col="until").join(ends, "source")
+    until = F.col("before") + F.col("until") - F.col("others")
     # With this document the source is at most as far over its budget as it is under without it.
-    at_end = at_end.withColumn("drawn", 2 * F.col("until") - F.col("size") <= 2 * F.col("budget")).drop("until")
-    others = joined.filter(F.col("last").isNull() | (F.col("step") != F.col("last")))
-    others = others.withColumn("drawn", F.coalesce(F.col("step") < F.col("last"), F.lit(False)))
+    cuts = at_end.filter(2 * until - F.col("size") <= 2 * F.col("budget")).groupBy("source").agg(F.max(F.struct("key", "tie")).alias("cut"))
+    plan = targets.join(ends.select("source", "last"), "source", "left").join(cuts, "source", "left")
+    joined = rows.join(stored(plan, "mix-plan"), "source")
+    at_cut = (F.col("step") == F.col("last")) & (F.struct("key", "tie") <= F.col("cut"))
+    joined = joined.withColumn("drawn", F.coalesce((F.col("step") < F.col("last")) | at_cut, F.lit(False)))
     copies = (F.col("whole") + F.col("drawn").cast("int")).cast("int").alias("copies")
-    return others.unionByName(at_end).select("row", "size", "source_size", "target", copies)
+    return joined.select("row", "size", "source_size", "target", copies)
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
