@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from locusframe.llm.common import map_arrow, read_table
 
@@ -79,14 +80,24 @@ def certain_spans(text: str) -> list[Span]:
     return spans
 
 
+def _accounts(text: str) -> Iterator[Span]:
+    """Account numbers with a valid checksum; capital words after one don't belong to it."""
+    at = 0
+    while match := _IBAN.search(text, at):
+        start, at, written = match.start(), match.start() + 1, match[0]
+        while len(account := written.replace(" ", "")) >= 15:
+            if len(account) <= 34 and passes_mod97(account):
+                at = start + len(written)
+                yield "iban", start, at
+                break
+            written = written.rpartition(" ")[0]
+
+
 def further_spans(text: str, known: list[Span]) -> list[Span]:
     """Account numbers, and local phone numbers that the words near them support."""
     taken = sorted((start, end) for _, start, end in known)
     found: list[Span] = []
-    for match in _IBAN.finditer(text):
-        account = match[0].replace(" ", "")
-        if 15 <= len(account) <= 34 and passes_mod97(account):
-            found.append(("iban", *match.span()))
+    found += _accounts(text)
     taken = sorted([*taken, *((start, end) for _, start, end in found)])
     at = 0
     for match in _LOCAL_PHONE.finditer(text):
@@ -141,8 +152,8 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     are judged one by one, so repeated rows give repeated results.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(text).cast("string").alias("text"))
-    kind = rows.schema["row"].dataType.simpleString()
-    return map_arrow(rows, _spans, f"row {kind}, spans array<struct<kind:string,start:long,end:long,certain:boolean>>, masked string")
+    span = T.StructType().add("kind", "string").add("start", "long").add("end", "long").add("certain", "boolean")
+    return map_arrow(rows, _spans, rows.select("row").schema.add("spans", T.ArrayType(span)).add("masked", "string"))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

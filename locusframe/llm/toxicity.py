@@ -199,13 +199,14 @@ def learn_toxicity(
 ) -> Classifier:
     """Fit the classifier on at most ``sample`` of the labelled documents.
 
-    Rows without label, id or text teach nothing.  Without a toxic document, or
+    Equal texts count once, as toxic if any of their labels says so.  Rows without
+    label, id or text teach nothing.  Without a toxic document, or
     without any, the classifier finds every text clean.
     """
     known = labels.select(F.col(doc_id).cast("long").alias("_id"), F.col(label).cast("int").alias("label")).dropna().distinct()
     known = known.orderBy(F.xxhash64("_id"), "label").limit(sample)
     texts = docs.select(F.col(doc_id).cast("long").alias("_id"), F.col(text).cast("string").alias("text"))
-    texts = texts.filter("text is not null").join(F.broadcast(known), "_id").dropDuplicates(["text"]).select("text", "label")
+    texts = texts.filter("text is not null").join(F.broadcast(known), "_id").groupBy("text").agg(F.max("label").alias("label"))
 
     sizes = {bool(r["label"]): r["count"] for r in texts.groupBy((F.col("label") == 1).alias("label")).count().collect()}
     all_toxic, all_clean = sizes.get(True, 0), sizes.get(False, 0)
@@ -250,7 +251,7 @@ def score_toxicity(docs: DataFrame, classifier: Classifier, text: str = "text")
     any sign.  Nothing but the text has a part in the score.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(text).cast("string").alias("text"))
-    return map_arrow(rows, _scores(classifier), f"row {rows.schema['row'].dataType.simpleString()}, score double")
+    return map_arrow(rows, _scores(classifier), rows.select("row").schema.add("score", "double"))
 
 
 def held_out(doc_id: Column) -> Column:

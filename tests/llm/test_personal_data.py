@@ -29,12 +29,16 @@ def test_checks_and_nearby_words():
     kinds = lambda text: [kind for kind, *_ in all_spans(text)[1]]
     assert kinds("card 4111 1111 1111 1111") == ["card"] and kinds("card 4111 1111 1111 1112") == []
     assert kinds("IBAN GB82 WEST 1234 5698 7654 32") == ["iban"] and kinds("IBAN GB83 WEST 1234 5698 7654 32") == []
+    for after in (" OK", " OK AND MORE", " GB82 WEST 1234 5698 7654 32 X", ""):
+        text = "IBAN DE89370400440532013000" + after
+        assert masked(text, all_spans(text)[1]) == "IBAN [IBAN]" + after.replace("GB82 WEST 1234 5698 7654 32", "[IBAN]")
+    assert kinds("AB12 DE89 3704 0044 0532 0130 00") == ["iban"]
     assert kinds("call 555-123-4567 now") == ["phone"] and kinds("order 555-123-4567 now") == []
     assert masked("mail a@b.c now", all_spans("mail a@b.c now")[1]) == "mail [EMAIL] now"
 
 
 def test_long_runs_take_linear_time():
-    for text in ("1" * 300_000, "a" * 300_000 + "@", "1.1" * 100_000, "a@" * 100_000, "+1 " * 100_000):
+    for text in ("1" * 300_000, "a" * 300_000 + "@", "1.1" * 100_000, "a@" * 100_000, "+1 " * 100_000, "AB12 " * 60_000):
         all_spans(text)
 
 

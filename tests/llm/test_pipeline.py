@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from locusframe.llm.common import stored
 
@@ -24,3 +26,13 @@ def test_empty_documents(spark, odd_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, odd_dir), "stage")
         assert docs.count() == 0
+
+
+def test_columns_with_any_names(spark, odd_dir):
+    docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
+    for name in ("my-lang", "row", "score", "size", "copies", "a b", "key", "masked"):
+        docs = docs.withColumn(name, F.col("lang"))
+    for name, stage in corpus_pipeline.STAGES:
+        columns, docs = docs.columns, stored(stage(spark, docs, odd_dir), "stage")
+        assert docs.columns == columns or name == "packing"
+        assert docs.count()
