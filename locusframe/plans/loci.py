@@ -162,3 +162,8 @@ def locus_expression(spark: SparkSession, data_dir: str) -> DataFrame:
 def expression_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expression of every locus in every read group."""
     return RG.expression_matrix(*_inputs(spark, data_dir), MAX_GAP)
+
+
+def differential_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test of every locus for expression that differs between read groups."""
+    return RG.differential_expression(*_inputs(spark, data_dir), MAX_GAP)

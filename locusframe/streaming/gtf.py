@@ -5,14 +5,15 @@ run again under a greater ``run_no``, a run can arrive in several pieces and a
 piece can arrive twice.  A run that came to its end closes with a row whose
 ``line`` is null.
 
-Every micro-batch is appended as it is.  What counts is decided from all rows so
-far: of each shard, the finished run with the greatest number, each line once.
-So it does not matter how rows fall into files and batches.  Once every shard
-with reads has a finished run, the batch publishes the merged, rescaled GTF (see
-:func:`locusframe.operators.expression.merge_gtfs`); a later finished run
-publishes again.
-
-Batches and published versions are ``batch_id`` partitions, so a replayed batch
+Every micro-batch is appended as it is, and a small running state, one row for each
+shard, keeps the newest finished run.  So it does not matter how rows fall into files
+and batches, and a batch costs its own rows, however many have arrived before.  Once
+every shard with reads has a finished run, the lines of those runs are published,
+each once, merged and rescaled (see
+:func:`locusframe.operators.expression.merge_gtfs`).  A later batch publishes again
+if it holds rows of a run that counts: a newer run's end, or a piece that came late.
+
+Batches, states and published versions are ``batch_id`` partitions, so a replayed batch
 rewrites its own and readers take the newest version.
 """
 
@@ -20,10 +21,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from locusframe.operators.expression import GTF_MERGE_SQL, merge_gtfs
 from locusframe.schemas import GTF_LINES, RUN_LINES
-from locusframe.streaming.common import latest_batch, read_batches, start, write_batch
+from locusframe.streaming.common import BATCH_COL, latest_batch, read_batches, start, write_batch
+
+RUNS = T.StructType().add("shard_id", "long").add("run_no", "long")
 
 
 def run_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -55,18 +59,23 @@ def start_gtf_merge(
 ):
     """Append arriving rows to ``arrived``; publish the merge into ``published`` once all shards are in.
 
-    A shard that is missing from ``sizes`` is an error, even if it printed nothing.
+    The newest finished runs are kept beside the rows, in ``<arrived>_runs``.  A
+    shard that is missing from ``sizes`` is an error, even if it printed nothing.
     """
+    state = f"{arrived.rstrip('/')}_runs"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch(batch.select(*RUN_LINES.names), arrived, batch_id)
         rows = read_batches(spark, arrived, RUN_LINES)
-        unknown = rows.join(sizes, "shard_id", "left_anti").select("shard_id").first()
+        new = rows.filter(F.col(BATCH_COL) == batch_id)
+        unknown = new.join(sizes, "shard_id", "left_anti").select("shard_id").first()
         if unknown is not None:
             raise ValueError(f"no size for shard {unknown['shard_id']}")
-        runs = finished_runs(rows)
-        if missing_shards(runs, sizes).isEmpty():
+        runs = finished_runs(new).unionByName(latest_batch(spark, state, RUNS, before=batch_id))
+        write_batch(runs.groupBy("shard_id").agg(F.max("run_no").alias("run_no")), state, batch_id)
+        runs = latest_batch(spark, state, RUNS, before=batch_id + 1)
+        if not new.join(runs, ["shard_id", "run_no"], "left_semi").isEmpty() and missing_shards(runs, sizes).isEmpty():
             write_batch(merge_gtfs(current_lines(rows, runs), sizes), published, batch_id)
 
     return start(stream, handle, checkpoint, available_now)

@@ -6,6 +6,7 @@ import pytest
 
 from compare import assert_same_rows, data_dir, duck
 from locusframe.operators import coverage as V
+from locusframe.operators import duplicates as D
 from locusframe.operators import expression as E
 from locusframe.operators import graph as G
 from locusframe.operators import intervals as I
@@ -38,6 +39,7 @@ FAST = [
     (pa.contig_alignment_stats, R.CONTIG_ALIGNMENT_STATS_SQL),
     (pa.duplicate_record_report, R.DUPLICATE_RECORD_REPORT_SQL),
     (pa.alignment_header_check, R.ALIGNMENT_HEADER_CHECK_SQL),
+    (pa.duplicate_marking, D.DUPLICATE_MARKING_SQL),
     (pa.coordinate_sort, H.COORDINATE_SORT_SQL),
     (pa.splice_junctions, J.SPLICE_JUNCTIONS_SQL),
     (pa.read_group_stats, J.READ_GROUP_STATS_SQL),
