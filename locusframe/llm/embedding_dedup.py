@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from locusframe.llm.common import read_table, stored
 from locusframe.llm.linking import join_labels, with_components
@@ -111,9 +112,10 @@ def near_duplicate_vectors(
     repeat an id are one vector each in a comparison but do not link with one
     another, and each shows the links of all.  Other columns are not read.
     """
-    rows = vectors.select(
-        F.col(vec_id).cast("long").alias("node"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("vector")
-    )
+    # Components stay as narrow as they are stored until a tile computes with them.
+    stored_as = vectors.select(F.col(vector)).schema[0].dataType
+    narrow = stored_as if stored_as == T.ArrayType(T.FloatType(), stored_as.containsNull) else T.ArrayType(T.DoubleType())
+    rows = vectors.select(F.col(vec_id).cast("long").alias("node"), F.col(label).alias("label"), F.col(vector).cast(narrow).alias("vector"))
     usable = is_finite_vector(F.col("vector")) & F.exists("vector", lambda x: x != 0)
     usable = rows.filter(usable & F.col("label").isNotNull() & F.col("node").isNotNull())
     usable = usable.dropDuplicates(["node"]).withColumn("size", F.size("vector"))

@@ -31,8 +31,6 @@ from locusframe.llm.common import fold_of, map_arrow, read_table
 
 #: Labelled documents to learn from at most, drawn by a hash of their ids.
 SAMPLE = 20_000
-#: Signs that are looked at closely, and voters.
-CANDIDATES, VOTERS = 3000, 400
 #: Log-likelihood ratio from which a sign is no chance find, for a candidate and for a voter.
 CHANCE, SURE = 10.0, 16.0
 #: What a toxic document still counts after each voter that explains it.
@@ -127,7 +125,7 @@ def choose_voters(shown: np.ndarray, label: np.ndarray) -> list[int]:
     all_toxic, all_clean = float(len(toxic_rows)), float(len(label) - len(toxic_rows))
     mostly_toxic = toxic > clean
     chosen: list[int] = []
-    while len(chosen) < VOTERS and len(toxic):
+    while len(toxic):
         worth = np.where(mostly_toxic, surprise(toxic, clean, all_toxic, all_clean), 0)
         worth[chosen] = 0
         best = int(worth.argmax())
@@ -199,6 +197,9 @@ def learn_toxicity(
 ) -> Classifier:
     """Fit the classifier on at most ``sample`` of the labelled documents.
 
+    How many signs are looked at and how many vote follows from the evidence in
+    that sample, by ``CHANCE`` and ``SURE``.
+
     Equal texts count once, as toxic if any of their labels says so.  Rows without
     label, id or text teach nothing.  Without a toxic document, or
     without any, the classifier finds every text clean.
@@ -221,7 +222,7 @@ def learn_toxicity(
     worth = F.col("toxic") * F.log(F.col("toxic") / seen / share)
     worth += F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / seen / max(1e-9, 1 - share))).otherwise(0.0)
     telling = telling.withColumn("worth", 2 * worth).filter(F.col("worth") >= CHANCE)
-    candidates = [r["sign"] for r in telling.orderBy(F.desc("worth"), "sign").limit(CANDIDATES).collect()]
+    candidates = [r["sign"] for r in telling.orderBy(F.desc("worth"), "sign").collect()]
     candidates += [p for p in PATTERNS if p not in candidates]
 
     table = map_arrow(texts, _sample_signs(candidates), "signs array<int>, label int").toArrow()

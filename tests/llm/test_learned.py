@@ -4,11 +4,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from locusframe.llm.context_mixing import score_texts
-from locusframe.llm.toxicity import learn_toxicity, score_toxicity, signs
+from locusframe.llm.toxicity import learn_toxicity, posterior_labels, score_toxicity, signs
 
 
 def test_toxic_words_are_learned(spark):
@@ -98,3 +99,18 @@ def test_nothing_to_learn_from(spark):
     [row] = score_texts(docs, learn=F.lit(False)).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
     assert score_texts(docs.limit(0), learn=F.lit(True)).count() == 0
+
+
+def test_label_model_sees_through_wrong_labels():
+    """Voters of known accuracy outvote labels that were flipped; copies of one voter count as one."""
+    rng = np.random.default_rng(6)
+    truth = rng.random(4000) < 0.3
+    flipped = rng.random(4000) < 0.02
+    rates = [(0.9, 0.02), (0.8, 0.05), (0.85, 0.03), (0.7, 0.02), (0.75, 0.04)]
+    votes = np.stack([np.where(truth, rng.random(4000) < hit, rng.random(4000) < wrong) for hit, wrong in rates], axis=1)
+    chance = posterior_labels(votes, np.where(flipped, ~truth, truth).astype(int))
+    assert ((chance > 0.5) == truth)[flipped].mean() > 0.6 and ((chance > 0.5) == truth).mean() > 0.99
+    noise = rng.random(4000) < 0.3
+    copies = np.concatenate([votes, np.repeat(noise[:, None], 30, axis=1)], axis=1)
+    again = posterior_labels(copies, np.where(flipped, ~truth, truth).astype(int))
+    assert ((again > 0.5) == (chance > 0.5)).mean() > 0.99
