@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from locusframe.operators import coverage as V
 from locusframe.operators import graph as G
 from locusframe.operators import loci as L
+from locusframe.operators import multimap as M
 from locusframe.operators import quantify as Q
 from locusframe.operators import read_groups as RG
 from locusframe.operators.end_to_end import run_pipeline
@@ -167,3 +168,8 @@ def expression_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def differential_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test of every locus for expression that differs between read groups."""
     return RG.differential_expression(*_inputs(spark, data_dir), MAX_GAP)
+
+
+def multimap_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expression of every locus with multi-mapped reads shared among the loci they hit."""
+    return M.multimap_expression(*_inputs(spark, data_dir), MAX_GAP)
