@@ -10,6 +10,7 @@ from locusframe.operators import loci as L
 from locusframe.operators import multimap as M
 from locusframe.operators import quantify as Q
 from locusframe.operators import read_groups as RG
+from locusframe.operators.assembly import assemble_transcripts
 from locusframe.operators.end_to_end import run_pipeline
 from locusframe.operators.pipeline import component_weights, label_reads, locus_graph, multimapped_tagged
 from locusframe.operators.sharding import shard_layout
@@ -173,3 +174,8 @@ def differential_expression(spark: SparkSession, data_dir: str) -> DataFrame:
 def multimap_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expression of every locus with multi-mapped reads shared among the loci they hit."""
     return M.multimap_expression(*_inputs(spark, data_dir), MAX_GAP)
+
+
+def transcript_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The isoforms of every locus with their expression."""
+    return assemble_transcripts(*_inputs(spark, data_dir), MAX_GAP)
