@@ -1,4 +1,4 @@
-"""Removal of passages that repeat anywhere in a corpus, by seed and extend.
+"""Removal of passages that repeat anywhere in a corpus, by anchors and hashes of runs.
 
 A passage repeats when ``length`` consecutive words also start earlier: in a
 document with a smaller id, or earlier in the same document.  Comparing every
@@ -9,8 +9,8 @@ Seed: each run of ``length`` words contains one *anchor*, the short run of
 equal anchors, so only runs whose anchor occurs in two documents or more can
 repeat across documents.  Most text leaves the search here.
 
-Extend: from the shared anchors, every run that reaches over them to the left
-or right is matched by the hash of all its words.  Runs that match and overlap
+Match: every run of ``length`` words that holds a shared anchor is matched by the
+hash of all its words; documents are not joined with one another.  Runs that match and overlap
 add up to maximal repeats, and each word covered by one goes.  The earliest
 document of a run is a minimum that Spark combines before the shuffle, so a
 passage with a million copies costs a million rows and not their pairs.
