@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from locusframe.operators import bridges
 from locusframe.operators import graph as G
 from locusframe.operators.ordering import rank_components
 from locusframe.operators.pipeline import component_weights
@@ -42,6 +43,11 @@ def component_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.component_depth(cut_lineage(components), links)
 
 
+def component_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single links that hold a component together, with the weight on either side."""
+    return bridges.component_bridges(table(spark, data_dir, "locus_nodes"), table(spark, data_dir, "locus_links"))
+
+
 def graph_shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard of every locus, whole components balanced by primary count."""
     nodes, _, components = _components(spark, data_dir)

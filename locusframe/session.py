@@ -78,6 +78,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/locusframe-output/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the checkpoint folder, and read it from there.
+
+    Like ``cut_lineage``, but the optimizer then knows the true size.  In a loop
+    of self-joins its estimate would otherwise grow without end.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED_ATTR = "_locusframe_shipped"
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, data_dir, duck
+from locusframe.operators import bridges as B
 from locusframe.operators import coverage as V
 from locusframe.operators import duplicates as D
 from locusframe.operators import expression as E
@@ -87,6 +88,7 @@ GRAPH = [
     (pg.component_size_histogram, G.COMPONENT_SIZE_HISTOGRAM_SQL),
     (pg.graph_shard_assignment, G.GRAPH_SHARD_ASSIGNMENT_SQL),
     (pg.component_depth, G.COMPONENT_DEPTH_SQL),
+    (pg.component_bridges, B.COMPONENT_BRIDGES_SQL),
     (pl.locus_components, P.LOCUS_COMPONENTS_SQL),
     (pl.component_weight_totals, P.COMPONENT_WEIGHT_TOTALS_SQL),
     (pl.shard_assignment, P.SHARD_ASSIGNMENT_SQL),
