@@ -5,9 +5,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from locusframe.llm import context_mixing as cm
 from locusframe.llm.context_mixing import score_texts
 from locusframe.llm.toxicity import learn_toxicity, posterior_labels, score_toxicity, signs
 
@@ -94,6 +96,20 @@ def test_short_texts_are_learned_from_as_they_are_read(spark):
     assert sum(got[:20]) > sum(got[20:])
 
 
+def test_a_great_surprise_stays_finite():
+    # Made-up counts: one word a billion times, and no other.
+    coder = cm.Coder(np.zeros(0, np.uint64), np.array([0, 1], np.uint64))
+    common = coder.encode([b"common"])["codes"][0]
+    codes = np.tile(np.unique(coder.encode([b"common rare"])["codes"]), 2)
+    contexts = np.repeat(np.array([0, 1], np.uint64), 3)
+    counts = np.where(codes == common, 10**9, 0)
+    flat, sizes = cm.find_paths(contexts, codes, counts, np.full(6, -1), np.zeros((1, 2 << cm.SPREAD)))
+    known = cm.Paths(cm.pair_keys(contexts, codes).view(np.int64), cm._binary(flat, sizes))
+    mixer = cm.Mixer(coder, cm.node_counts(np.zeros((cm.GROUPS**2, cm.GROUPS))), known)
+    usual, surprise = mixer.score([b"common", b"rare"], cm.Paths(np.zeros(0, np.int64), pa.array([], pa.binary())))[3]
+    assert -math.inf < surprise < usual - 5
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     [row] = score_texts(docs, learn=F.lit(False)).collect()
