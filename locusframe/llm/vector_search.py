Top-k search scores vectors with floating-point products

Symptom: op7_topk_search spends most of its time in Python, multiplying vectors.
Evidence: 876 of 1112 task seconds a GB were Python CPU; whole numbers have no fast matrix product, and each query copied the parts of the table it scored.
Fix: Scores use floating point where it is exact, else whole numbers as before. Essential lists are scored in one product without copying, and only vectors that can still reach the k-th best go on.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 212 -> 137 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.05 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6078 -> 1283 s, shuffle 1.85 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.51 GB, longest task 270 -> 52 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 0.6 GB of input CPU 188 -> 140 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.05 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -50,34 +50,49 @@ class Shard:
         terms = np.argsort(-bounds, kind="stable")
         terms = terms[query[terms] != 0]
         left = np.append(np.cumsum(bounds[terms][::-1])[::-1], 0)  # bounds of a term and those after it
-        ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        ids, scores = np.zeros(0, np.int64), np.zeros(0, query.dtype)
         for at in range(0, len(self.ids), _CHUNK):
             columns = self.columns[:, at : at + _CHUNK]
-            rows = np.flatnonzero(self.ids[at : at + _CHUNK] != own_id)
-            floor = scores[-1] if len(scores) == k else None
+            floor = scores[-1] if len(scores) == k else -np.inf
             # Essential: the terms before the first point where what is left can't reach the floor.
-            essential = len(terms) if floor is None else int(np.argmax(left < floor)) if (left < floor).any() else len(terms)
-            if floor is not None and essential < len(terms):
-                signs = np.sign(query[terms[:essential]])[:, None]
-                rows = rows[(columns[terms[:essential]][:, rows] * signs > 0).any(axis=0)]
-            total = query[terms[:essential]] @ columns[terms[:essential]][:, rows]
+            essential = int(np.argmax(left < floor)) if (left < floor).any() else len(terms)
+            first = query.copy()
+            first[terms[essential:]] = 0
+            total = first @ columns
+            # A vector on no essential list has at most 0 here, so it can't reach the floor either.
+            rows = np.flatnonzero((total + left[essential] >= floor) & (self.ids[at : at + _CHUNK] != own_id))
+            total = total[rows]
             for done in range(essential, len(terms), _PROBE):
                 able = total + left[done] >= floor
                 rows, total = rows[able], total[able]
                 if not len(rows):
                     break
                 more = terms[done : done + _PROBE]
-                total = total + query[more] @ columns[more][:, rows]
-            ids, scores = np.append(ids, self.ids[at + rows]), np.append(scores, total)
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
+                total = total + query[more] @ columns[more].take(rows, axis=1)
+            ids, scores = _best(np.append(ids, self.ids[at + rows]), np.append(scores, total), k)
         return ids, scores
 
 
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k highest scores, best first; ties go to the smaller id."""
+    if len(scores) > k:
+        high = scores >= np.partition(scores, -k)[-k]
+        ids, scores = ids[high], scores[high]
+    best = np.lexsort((ids, -scores))[:k]
+    return ids[best], scores[best]
+
+
+def exact_type(values: np.ndarray) -> type:
+    """Floating point where it holds the product of any two rows exactly, as it multiplies much faster; else integers."""
+    largest = max(int(values.max(initial=0)), -int(values.min(initial=0)))
+    return np.float64 if values.shape[1] * largest**2 <= 2**53 else np.int64
+
+
 def _search(k: int):
     def step(table: pa.Table) -> pa.Table:
         asked = table.column("asked").to_numpy()
-        ids, values = table.column("id").to_numpy(), matrix(table.column("vector")).astype(np.int64)
+        ids, values = table.column("id").to_numpy(), matrix(table.column("vector"))
+        values = values.astype(exact_type(values))
         out = []
         if not asked.all():
             shard = Shard(ids[~asked], values[~asked])

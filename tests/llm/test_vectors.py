@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from locusframe.llm.embedding_dedup import near_duplicate_vectors
-from locusframe.llm.vector_search import top_matches
+from locusframe.llm.vector_search import exact_type, top_matches
 
 SCHEMA = "vec_id long, embedding array<float>, label int, node int"
 
@@ -45,6 +45,16 @@ def test_search_matches_plain_products(spark):
         assert sorted(map(tuple, got.collect())) == want
 
 
+def test_products_stay_exact_for_large_numbers(spark):
+    near, far = np.array([[2**26 - 1, 2**26 - 1]]), np.array([[2**26, 2**26 + 1]])
+    assert exact_type(near) is np.float64 and exact_type(far) is exact_type(-far) is np.int64
+    # Scores that differ by one, where floating point knows even numbers only.
+    rows = [(0, [2**30, 1]), (1, [2**30, 0]), (2, [2**30, 1]), (3, [2**30, -1])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<long>")
+    got = top_matches(vectors, F.col("vec_id") == 0, k=3).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 2, 2**60 + 1), (0, 2, 1, 2**60), (0, 3, 3, 2**60 - 1)]
+
+
 def test_few_and_no_vectors(spark):
     two = spark.createDataFrame([(0, [1, 2]), (1, [3, 4])], "vec_id long, embedding array<long>")
     assert [tuple(r) for r in top_matches(two, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 11)]
