Top-k search reads its vectors once to deal them out

Symptom: op7_topk_search checks, shuffles and de-duplicates all vectors once as candidates and once more as queries.
Evidence: The plan held two scans and two shuffles by id for dealing, 11 MB each, beside the scan that counts vectors.
Fix: One de-duplicated table is dealt out in both roles: each vector to its shard, and those that ask also to every shard.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 212 -> 137 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.05 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6078 -> 1283 s, shuffle 1.85 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.51 GB, longest task 270 -> 52 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 0.6 GB of input CPU 188 -> 140 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.05 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -128,12 +128,14 @@ def top_matches(
     usable = usable.dropDuplicates(["id"]).withColumn("size", F.size("vector"))
     count = usable.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     shards, blocks = -(-count[0] // shard) or 1, -(-count[1] // block) or 1
-    place = lambda parts, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(parts)).cast("int")
-    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    dealt = usable.select("size", place(shards, 1).alias("shard"), every(blocks).alias("block"), F.lit(False).alias("asked"), "id", "vector")
-    dealt = dealt.unionByName(
-        usable.filter("asks").select("size", every(shards).alias("shard"), place(blocks, 2).alias("block"), F.lit(True).alias("asked"), "id", "vector")
-    )
+    place = lambda parts, salt: F.array(F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(parts)).cast("int"))
+    every = lambda parts: F.sequence(F.lit(0), F.lit(parts - 1))
+    # Each vector is a candidate in its shard for every block; one that asks is also a query of its block in every shard.
+    roles = F.when(F.col("asks"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    dealt = usable.withColumn("asked", F.explode(roles))
+    dealt = dealt.withColumn("shard", F.explode(F.when(F.col("asked"), every(shards)).otherwise(place(shards, 1))))
+    dealt = dealt.withColumn("block", F.explode(F.when(F.col("asked"), place(blocks, 2)).otherwise(every(blocks))))
+    dealt = dealt.select("size", "shard", "block", "asked", "id", "vector")
     ship_package(vectors.sparkSession)
     found = dealt.groupBy("size", "shard", "block").applyInArrow(_search(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

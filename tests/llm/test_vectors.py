@@ -55,6 +55,21 @@ def test_products_stay_exact_for_large_numbers(spark):
     assert sorted(map(tuple, got)) == [(0, 1, 2, 2**60 + 1), (0, 2, 1, 2**60), (0, 3, 3, 2**60 - 1)]
 
 
+def test_search_scans_the_vectors_once(spark):
+    vectors = spark.range(40).selectExpr("id AS vec_id", "array(id, 1L) AS embedding")
+    plan = top_matches(vectors, F.col("vec_id") < 3, shard=8, block=2)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Range (") == 1
+
+
+def test_repeated_ids_are_one_vector_and_null_never_asks(spark):
+    rows = [(0, [1, 2]), (0, [1, 2]), (1, [3, 4]), (1, [3, 4]), (None, [9, 9]), (2, None), (3, [5])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<long>")
+    asks = F.when(F.col("vec_id") != 1, True)
+    for shard, block in ((1, 1), (8192, 2048)):
+        got = top_matches(vectors, asks, shard=shard, block=block)
+        assert [tuple(r) for r in got.collect()] == [(0, 1, 1, 11)]
+
+
 def test_few_and_no_vectors(spark):
     two = spark.createDataFrame([(0, [1, 2]), (1, [3, 4])], "vec_id long, embedding array<long>")
     assert [tuple(r) for r in top_matches(two, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 11)]
