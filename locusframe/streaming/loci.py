Streamed loci read only the columns they need

Symptom: streaming_locus_summary decodes names, bases, qualities and tags of every alignment, and uses none of them.
Evidence: The plan of a batch begins with rows of all twelve columns; Spark can't leave columns out behind that point.
Fix: The stream selects flag, contig, start and CIGAR before it is cut into batches.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 614 -> 504 s, shuffle 2.38 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 2.75 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 1977 -> 1686 s, shuffle 14.15 -> 14.15 GB, spill 0.00 -> 0.00 GB, read 25.06 -> 16.80 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 636 -> 593 s, shuffle 2.36 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 2.75 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -90,7 +90,8 @@ def start_locus_summary(
         merged = merge_loci(previous.unionByName(batch_loci(batch, max_gap)), max_gap)
         write_batch(merged, state, batch_id)
 
-    return start(stream, handle, checkpoint, available_now)
+    # A batch comes with every column of its stream, so those that loci don't need are left out before.
+    return start(stream.select("flag", "contig", "ref_start", "cigar"), handle, checkpoint, available_now)
 
 
 def read_locus_summary(spark: SparkSession, state: str, contigs: DataFrame | None) -> DataFrame:
